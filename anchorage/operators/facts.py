@@ -93,25 +93,61 @@ def _count_by(df: DataFrame, *keys: str, name: str = "n") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def _request_texts(t: Tables) -> DataFrame:
+    """``(request_id, text, n_t)``: Request_Text rows per request and text."""
+    return _count_by(t["Request_Text"], "request_id", "text", name="n_t")
+
+
+def _request_users(t: Tables) -> DataFrame:
+    """``(request_id, user_id, n_r)``: Requested rows per request and user."""
+    return _count_by(t["Requested"], "request_id", "user_id", name="n_r")
+
+
+def _phrase_counts(phrases: DataFrame, trend_col: str = "trend_id") -> DataFrame:
+    """``(text, trend_id, n_p)``: how many phrase rows pair a text with a trend."""
+    p = phrases.where(F.col("text").isNotNull()).select(F.col(trend_col).cast("bigint").alias("trend_id"), "text")
+    return broadcast_if_small(_count_by(p, "text", "trend_id", name="n_p"))
+
+
 def trend_user_counts(t: Tables) -> DataFrame:
     """``(trend_id, user_id, n)``: Contains ⋈ Requested rows per trend and user."""
     c = _count_by(t["Contains"], "request_id", "trend_id", name="n_c")
-    r = _count_by(t["Requested"], "request_id", "user_id", name="n_r")
-    return (c.join(r, "request_id")
+    return (c.join(_request_users(t), "request_id")
             .groupBy("trend_id", "user_id")
             .agg(F.sum(F.col("n_c") * F.col("n_r")).alias("n")))
 
 
+def text_user_counts(t: Tables) -> DataFrame:
+    """``(text, user_id, n)``: Request_Text ⋈ Requested rows per text and user (null texts dropped)."""
+    x = _request_texts(t).where(F.col("text").isNotNull())
+    return (x.join(_request_users(t), "request_id")
+            .groupBy("text", "user_id")
+            .agg(F.sum(F.col("n_t") * F.col("n_r")).alias("n")))
+
+
 def trend_text_user_counts(t: Tables) -> DataFrame:
     """``(trend_id, text, user_id, n)``: Contains ⋈ Request_Text ⋈ Requested rows."""
     c = _count_by(t["Contains"], "request_id", "trend_id", name="n_c")
-    x = _count_by(t["Request_Text"], "request_id", "text", name="n_t")
-    r = _count_by(t["Requested"], "request_id", "user_id", name="n_r")
-    return (c.join(x, "request_id").join(r, "request_id")
+    return (c.join(_request_texts(t), "request_id").join(_request_users(t), "request_id")
             .groupBy("trend_id", "text", "user_id")
             .agg(F.sum(F.col("n_c") * F.col("n_t") * F.col("n_r")).alias("n")))
 
 
+def matched_text_user_counts(t: Tables) -> DataFrame:
+    """``(matched_text, text, user_id, n)``: pairs of Request_Text rows of one request, with its users.
+
+    ``matched_text`` is the text a phrase can match (never null); ``text`` is
+    the text the request is counted under.  For a request whose rows agree,
+    both are the same text.
+    """
+    x = _request_texts(t)
+    m = x.where(F.col("text").isNotNull()).select(
+        "request_id", F.col("text").alias("matched_text"), F.col("n_t").alias("n_m"))
+    return (m.join(x, "request_id").join(_request_users(t), "request_id")
+            .groupBy("matched_text", "text", "user_id")
+            .agg(F.sum(F.col("n_m") * F.col("n_t") * F.col("n_r")).alias("n")))
+
+
 def user_region_weights(t: Tables, as_of: dt.date) -> DataFrame:
     """Per ``(user_id, region_id)``: how the user side multiplies a trend fact.
 
@@ -138,22 +174,21 @@ def _name_counts(df: DataFrame, key: str, alias: str) -> DataFrame:
     return df.groupBy(key, F.col("name").alias(alias)).agg(F.count(F.lit(1)).alias(f"n_{alias}"))
 
 
-def trends_aggregate(t: Tables, as_of: dt.date) -> DataFrame:
+def trends_aggregate(t: Tables, as_of: dt.date, phrases: DataFrame | None = None) -> DataFrame:
     """Per ``(trend_id, trend_name, region_id, region)``: request count and age range.
 
     ``request_count`` counts trend fact rows; ages are ``age_years`` at
     ``as_of``; ``avg_age`` is the mean over fact rows with an age (per request,
     not per user) rounded half away from zero.  Exactly the aggregate of
     ``trend_facts``, computed from counts.
+
+    With ``phrases`` -- the list Contains was resolved from against
+    Request_Text -- the tie is never built: requests are counted per text and
+    user, joined to the user side and collapsed to ``(text, region)`` before
+    the small phrase table expands texts to trends.  Phrases shared by many
+    trends then multiply a table of texts and regions instead of the requests.
     """
-    tu = trend_user_counts(t)
-    uw = user_region_weights(t, as_of)
-    per_pair = (tu.join(uw, "user_id")
-                .groupBy("trend_id", "region_id")
-                .agg(F.sum(F.col("n") * F.col("rows")).alias("rows"),
-                     F.sum(F.col("n") * F.col("ages")).alias("ages"),
-                     F.sum(F.col("n") * F.col("age_sum")).alias("age_sum"),
-                     F.min("min_age").alias("min_age"), F.max("max_age").alias("max_age")))
+    per_pair = trend_region_totals(t, as_of, phrases)
     tn = broadcast_if_small(_name_counts(t["Trend_Name"], "trend_id", "trend_name"))
     rn = broadcast_if_small(_name_counts(t["Region_Name"], "region_id", "region"))
     mult = F.col("n_trend_name") * F.col("n_region")
@@ -166,18 +201,68 @@ def trends_aggregate(t: Tables, as_of: dt.date) -> DataFrame:
                     "region_id", "region"))
 
 
-def requests_aggregate(t: Tables) -> DataFrame:
+def trend_age_means(t: Tables, as_of: dt.date, phrases: DataFrame | None = None) -> DataFrame:
+    """Per trend: the mean age over its trend fact rows, raw and rounded half up."""
+    per_pair = trend_region_totals(t, as_of, phrases)
+    tn = broadcast_if_small(_count_by(t["Trend_Name"], "trend_id", name="n_tn"))
+    rn = broadcast_if_small(_count_by(t["Region_Name"], "region_id", name="n_rn"))
+    mult = F.col("n_tn") * F.col("n_rn")
+    per = (per_pair.join(rn, "region_id").join(tn, "trend_id")
+           .groupBy("trend_id")
+           .agg(F.sum(F.col("ages") * mult).alias("ages"), F.sum(F.col("age_sum") * mult).alias("age_sum")))
+    raw = F.when(F.col("ages") > 0, F.col("age_sum") / F.col("ages"))
+    return per.select("trend_id", raw.alias("raw_avg"), round_half_up(raw).alias("avg_age"))
+
+
+def trend_region_totals(t: Tables, as_of: dt.date, phrases: DataFrame | None = None) -> DataFrame:
+    """Per ``(trend_id, region_id)`` before names: fact rows, aged rows, age sum, extremes.
+
+    Region ids without a Region_Name row are still present here.
+    """
+    uw = user_region_weights(t, as_of)
+    if phrases is None:
+        per_key, key = trend_user_counts(t), "trend_id"
+    else:
+        per_key, key = text_user_counts(t), "text"
+    per_pair = (per_key.join(uw, "user_id")
+                .groupBy(key, "region_id")
+                .agg(F.sum(F.col("n") * F.col("rows")).alias("rows"),
+                     F.sum(F.col("n") * F.col("ages")).alias("ages"),
+                     F.sum(F.col("n") * F.col("age_sum")).alias("age_sum"),
+                     F.min("min_age").alias("min_age"), F.max("max_age").alias("max_age")))
+    if phrases is not None:
+        per_pair = (per_pair.join(_phrase_counts(phrases), "text")
+                    .groupBy("trend_id", "region_id")
+                    .agg(F.sum(F.col("rows") * F.col("n_p")).alias("rows"),
+                         F.sum(F.col("ages") * F.col("n_p")).alias("ages"),
+                         F.sum(F.col("age_sum") * F.col("n_p")).alias("age_sum"),
+                         F.min("min_age").alias("min_age"), F.max("max_age").alias("max_age")))
+    return per_pair
+
+
+def requests_aggregate(t: Tables, phrases: DataFrame | None = None) -> DataFrame:
     """Request fact rows counted by ``(text, gender_id, region_id, trend_id)``.
 
     A null ``gender_id`` forms its own group.  Exactly the aggregate of
-    ``request_facts``, computed from counts.
+    ``request_facts``, computed from counts.  With ``phrases`` (see
+    ``trends_aggregate``) texts are expanded to trends after the user side is
+    collapsed to gender and region.
     """
-    x = trend_text_user_counts(t)
     g = _count_by(t["User_Gender"], "user_id", "gender_id", name="n_g")
     lv = _count_by(t["Lives"], "user_id", "region_id", name="n_l")
     user_side = g.join(lv, "user_id").select("user_id", "gender_id", "region_id",
                                               (F.col("n_g") * F.col("n_l")).alias("w"))
-    return (x.join(user_side, "user_id")
-            .groupBy(F.col("text").alias("request_text"), "gender_id", "region_id", "trend_id")
-            .agg(F.sum(F.col("n") * F.col("w")).alias("request_count"))
-            .select("request_text", "request_count", "gender_id", "region_id", "trend_id"))
+    if phrases is None:
+        per_key, keys = trend_text_user_counts(t), ["trend_id", "text"]
+    else:
+        per_key, keys = matched_text_user_counts(t), ["matched_text", "text"]
+    counted = (per_key.join(user_side, "user_id")
+               .groupBy(*keys, "gender_id", "region_id")
+               .agg(F.sum(F.col("n") * F.col("w")).alias("request_count")))
+    if phrases is not None:
+        p = _phrase_counts(phrases).withColumnRenamed("text", "matched_text")
+        counted = (counted.join(p, "matched_text")
+                   .groupBy("trend_id", "text", "gender_id", "region_id")
+                   .agg(F.sum(F.col("request_count") * F.col("n_p")).alias("request_count")))
+    return counted.select(F.col("text").alias("request_text"), "request_count", "gender_id", "region_id",
+                          "trend_id")

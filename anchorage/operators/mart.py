@@ -97,8 +97,8 @@ def gender_stats(detail: DataFrame, k: int = 5) -> DataFrame:
                               )).alias("popular_keys"),
                           ).alias("stats")))
     return (per_gender.groupBy("trend_id", "region_id")
-            .agg(F.array_sort(F.collect_list(F.struct(gender_rank("gender").alias("o"), "gender", "stats")))
-                 .alias("g"))
+            .agg(F.array_sort(F.collect_list(F.struct(gender_rank("gender").alias("o"), "gender", "stats")),
+                              lambda a, b: a["o"] - b["o"]).alias("g"))
             .select("trend_id", "region_id",
                     F.map_from_entries(F.transform("g", lambda e: F.struct(e["gender"], e["stats"])))
                     .cast(GENDER_STATS_TYPE).alias("gender_stats")))
@@ -114,10 +114,14 @@ def attach_gender_stats(summary: DataFrame, stats: DataFrame) -> DataFrame:
             .withColumn("gender_stats", F.coalesce(F.col("gender_stats"), empty)))
 
 
-def trends_mart_typed(t: Tables, as_of: dt.date, k: int = 5) -> DataFrame:
-    """The mart with ids kept and gender statistics as a typed map (plus compact JSON)."""
-    summary = first_per_group(trends_aggregate(t, as_of))
-    stats = gender_stats(requests_aggregate(t), k)
+def trends_mart_typed(t: Tables, as_of: dt.date, k: int = 5, phrases: DataFrame | None = None) -> DataFrame:
+    """The mart with ids kept and gender statistics as a typed map (plus compact JSON).
+
+    ``phrases``: the phrase list Contains was resolved from, when known; see
+    ``facts.trend_user_counts``.
+    """
+    summary = first_per_group(trends_aggregate(t, as_of, phrases))
+    stats = gender_stats(requests_aggregate(t, phrases), k)
     joined = attach_gender_stats(summary, stats)
     return joined.select(
         "trend_id", "region_id",

@@ -34,6 +34,11 @@ def model(spark: SparkSession, data_dir: str, unknown: str = "null") -> dict[str
     return anchor_tables(snapshot_datasets(load_search_tables(spark, data_dir)), LOAD_TS, unknown=unknown)
 
 
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrase list Contains is resolved from: ``(trend_id, text)``."""
+    return load_search_tables(spark, data_dir).phrases.select("trend_id", "text")
+
+
 # -- joins ---------------------------------------------------------------------
 
 
@@ -58,12 +63,12 @@ def join_request_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trends_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request count and age range per trend and region names."""
-    return facts.trends_aggregate(model(spark, data_dir), AS_OF)
+    return facts.trends_aggregate(model(spark, data_dir), AS_OF, phrases(spark, data_dir))
 
 
 def requests_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request fact rows counted by text, gender code, region and trend."""
-    return facts.requests_aggregate(model(spark, data_dir))
+    return facts.requests_aggregate(model(spark, data_dir), phrases(spark, data_dir))
 
 
 def first_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +114,9 @@ def attach_gender_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     from anchorage.functions.json_layout import compact_json
 
     t = model(spark, data_dir)
-    summary = mart.first_per_group(facts.trends_aggregate(t, AS_OF))
-    stats = mart.gender_stats(facts.requests_aggregate(t), TOP_K)
+    p = phrases(spark, data_dir)
+    summary = mart.first_per_group(facts.trends_aggregate(t, AS_OF, p))
+    stats = mart.gender_stats(facts.requests_aggregate(t, p), TOP_K)
     joined = mart.attach_gender_stats(summary, stats)
     return joined.select("trend_id", "region_id", "trend_name", "region", "request_count", "min_age",
                          "avg_age", "max_age", compact_json("gender_stats").alias("gender_stats"))
@@ -118,7 +124,7 @@ def attach_gender_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trends_mart_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart with ids and the gender statistics as a typed map plus compact JSON."""
-    return mart.trends_mart_typed(model(spark, data_dir), AS_OF, TOP_K)
+    return mart.trends_mart_typed(model(spark, data_dir), AS_OF, TOP_K, phrases(spark, data_dir))
 
 
 def trends_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +136,8 @@ def trends_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, run_dir(spark, "warehouse"))
     datasets = snapshot_datasets(load_search_tables(spark, data_dir))
     load_warehouse(datasets, wh, LOAD_TS, unknown="null")
-    return build_trends_mart(wh, AS_OF, TOP_K)
+    resolved_from = datasets["CONTAINS"].select(F.col("trendId").alias("trend_id"), "text")
+    return build_trends_mart(wh, AS_OF, TOP_K, phrases=resolved_from)
 
 
 def mart_gender_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,17 +162,7 @@ def age_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean requester age per trend over the trend facts, raw and rounded half up."""
-    t = model(spark, data_dir)
-    tu = facts.trend_user_counts(t)
-    uw = facts.user_region_weights(t, AS_OF)
-    rn = facts.broadcast_if_small(t["Region_Name"].groupBy("region_id").agg(F.count(F.lit(1)).alias("n_rn")))
-    tn = facts.broadcast_if_small(t["Trend_Name"].groupBy("trend_id").agg(F.count(F.lit(1)).alias("n_tn")))
-    per = (tu.join(uw, "user_id").join(rn, "region_id").join(tn, "trend_id")
-           .groupBy("trend_id")
-           .agg(F.sum(F.col("n") * F.col("ages") * F.col("n_rn") * F.col("n_tn")).alias("ages"),
-                F.sum(F.col("n") * F.col("age_sum") * F.col("n_rn") * F.col("n_tn")).alias("age_sum")))
-    raw = F.when(F.col("ages") > 0, F.col("age_sum") / F.col("ages"))
-    return per.select("trend_id", raw.alias("raw_avg"), round_half_up(raw).alias("avg_age"))
+    return facts.trend_age_means(model(spark, data_dir), AS_OF, phrases(spark, data_dir))
 
 
 def encode_knot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,9 +37,29 @@ EDGE_COLUMNS: dict[str, tuple[str, ...]] = {
 DATASET_NAMES = ("Region", "User", "Trend", "LIVES_IN", "CONTAINS", "REQUESTED")
 
 
+# Tables that grow with the data, with the key their joins use; the others are small and fixed.
+GROWING_TABLES = {"site_users": "user_id", "user_regions": "user_id", "search_requests": "request_id"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table, ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(df, GROWING_TABLES[name]) if name in GROWING_TABLES else df
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Use every core on a scan that arrives in fewer splits than the session has cores.
+
+    A Parquet file is split by row group; a file written as one row group is
+    read by one task, and everything fused after the scan then runs in that
+    task.  Such a (small) input is hash-partitioned on ``key`` so later work
+    on that key runs on all cores.  A large input has many more splits than
+    cores and is left to the planner.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
 
 
 @dataclass(frozen=True)
