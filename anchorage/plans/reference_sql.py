@@ -1 +1,427 @@
-REFERENCE_SQL: dict[str, str] = {}
+"""Reference SQL (DuckDB dialect) stating what the reports return.
+
+Each statement runs over the six raw tables registered as views under their
+own names and computes its report by brute force: the full joins, no
+counting shortcuts.  Tests compare every report that has one with it.
+"""
+
+from __future__ import annotations
+
+# Knot codes and labels, as SQL expressions.
+_GENDER_ID = "CASE {c} WHEN 'Male' THEN 1 WHEN 'Female' THEN 2 END"
+_STATUS_ID = "CASE {c} WHEN 'active' THEN 1 WHEN 'inactive' THEN 2 END"
+_LOAD_TS = "TIMESTAMP '2024-12-15 12:00:00'"
+
+PHRASE_REQUEST_PAIRS_SQL = """
+SELECT p.trend_id, r.request_id
+FROM trend_phrases p JOIN search_requests r ON p.text = r.text
+"""
+
+TREND_FACTS_SQL = f"""
+WITH contains AS ({PHRASE_REQUEST_PAIRS_SQL})
+SELECT tn.trend_id, tn.name AS trend_name, rq.request_id, rq.user_id, ub.birthdate,
+       l.region_id, rn.name AS region
+FROM search_trends tn
+JOIN contains c ON tn.trend_id = c.trend_id
+JOIN search_requests rq ON c.request_id = rq.request_id
+JOIN site_users ub ON rq.user_id = ub.user_id
+JOIN site_users ug ON rq.user_id = ug.user_id
+JOIN user_regions l ON rq.user_id = l.user_id
+JOIN geo_regions rn ON l.region_id = rn.region_id
+"""
+
+REQUEST_FACTS_SQL = f"""
+WITH contains AS ({PHRASE_REQUEST_PAIRS_SQL})
+SELECT c.trend_id, c.request_id, rt.text, r.user_id, {_GENDER_ID.format(c="ug.gender")} AS gender_id,
+       l.region_id
+FROM contains c
+JOIN search_requests rt ON c.request_id = rt.request_id
+JOIN search_requests r ON c.request_id = r.request_id
+JOIN site_users ug ON r.user_id = ug.user_id
+JOIN user_regions l ON r.user_id = l.user_id
+"""
+
+TRENDS_SUMMARY_SQL = f"""
+SELECT trend_id, trend_name, count(request_id) AS request_count,
+       min(2024 - year(birthdate))::INTEGER AS min_age,
+       round(avg(2024 - year(birthdate)), 0)::DOUBLE AS avg_age,
+       max(2024 - year(birthdate))::INTEGER AS max_age,
+       region_id, region
+FROM ({TREND_FACTS_SQL})
+GROUP BY trend_id, trend_name, region_id, region
+"""
+
+REQUEST_COUNTS_SQL = f"""
+SELECT text AS request_text, count(*) AS request_count, gender_id, region_id, trend_id
+FROM ({REQUEST_FACTS_SQL})
+GROUP BY text, gender_id, region_id, trend_id
+"""
+
+FIRST_SUMMARY_PER_PAIR_SQL = f"""
+SELECT trend_id, trend_name, request_count, min_age, avg_age, max_age, region_id, region
+FROM (SELECT *, row_number() OVER (PARTITION BY trend_id, region_id
+                                   ORDER BY trend_name ASC NULLS LAST, region ASC NULLS LAST) AS pick
+      FROM ({TRENDS_SUMMARY_SQL}))
+WHERE pick = 1
+"""
+
+ONE_TREND_REGION_COUNTS_SQL = f"""
+SELECT * FROM ({REQUEST_COUNTS_SQL}) WHERE trend_id = 10 AND region_id = 1
+"""
+
+GENDER_TOTALS_SQL = f"""
+SELECT trend_id, region_id, CASE WHEN gender_id = 1 THEN 'male' ELSE 'female' END AS gender,
+       sum(request_count)::BIGINT AS request_count
+FROM ({REQUEST_COUNTS_SQL})
+GROUP BY ALL
+"""
+
+KEYWORD_TOTALS_SQL = f"""
+SELECT trend_id, region_id, CASE WHEN gender_id = 1 THEN 'male' ELSE 'female' END AS gender,
+       request_text, sum(request_count)::BIGINT AS request_count
+FROM ({REQUEST_COUNTS_SQL})
+GROUP BY ALL
+"""
+
+TOP_KEYWORDS_SQL = f"""
+SELECT trend_id, region_id, gender, rank::INTEGER AS rank, request_text, request_count
+FROM (SELECT *, row_number() OVER (PARTITION BY trend_id, region_id, gender
+                                   ORDER BY request_count DESC, request_text ASC) AS rank
+      FROM ({KEYWORD_TOTALS_SQL}))
+WHERE rank <= 5
+"""
+
+MART_GENDER_MISMATCH_SQL = f"""
+WITH totals AS (SELECT trend_id, region_id, sum(request_count)::BIGINT AS gender_total
+                FROM ({REQUEST_COUNTS_SQL}) GROUP BY ALL)
+SELECT s.trend_id, s.region_id, s.request_count, coalesce(t.gender_total, 0)::BIGINT AS gender_total
+FROM ({FIRST_SUMMARY_PER_PAIR_SQL}) s LEFT JOIN totals t USING (trend_id, region_id)
+WHERE s.request_count <> coalesce(t.gender_total, 0)
+"""
+
+USER_AGES_SQL = """
+SELECT user_id, birthdate, (2024 - year(birthdate))::INTEGER AS age FROM site_users
+"""
+
+TREND_MEAN_AGES_SQL = f"""
+SELECT trend_id, avg(2024 - year(birthdate))::DOUBLE AS raw_avg,
+       round(avg(2024 - year(birthdate)), 0)::DOUBLE AS avg_age
+FROM ({TREND_FACTS_SQL}) GROUP BY trend_id
+"""
+
+GENDER_CODES_SQL = f"""
+SELECT user_id, ({_GENDER_ID.format(c="gender")})::INTEGER AS gender_id FROM site_users
+"""
+
+GENDER_LABELS_SQL = f"""
+SELECT user_id, gender_id, CASE WHEN gender_id = 1 THEN 'male' ELSE 'female' END AS gender
+FROM ({GENDER_CODES_SQL})
+"""
+
+ANCHOR_REGION_TABLES_SQL = f"""
+SELECT 'Region' AS table_name, region_id, NULL::VARCHAR AS name, {_LOAD_TS} AS load_date FROM geo_regions
+UNION ALL
+SELECT 'Region_Name', region_id, name, {_LOAD_TS} FROM geo_regions
+"""
+
+ANCHOR_USER_TABLES_SQL = f"""
+SELECT 'User' AS table_name, user_id, NULL::VARCHAR AS username, NULL::DATE AS birthdate, NULL::DATE AS reg_date,
+       NULL::INTEGER AS gender_id, {_LOAD_TS} AS load_date FROM site_users
+UNION ALL SELECT 'User_Username', user_id, username, NULL, NULL, NULL, {_LOAD_TS} FROM site_users
+UNION ALL SELECT 'User_Birthdate', user_id, NULL, birthdate, NULL, NULL, {_LOAD_TS} FROM site_users
+UNION ALL SELECT 'User_Regdate', user_id, NULL, NULL, reg_date, NULL, {_LOAD_TS} FROM site_users
+UNION ALL SELECT 'User_Gender', user_id, NULL, NULL, NULL, {_GENDER_ID.format(c="gender")}, {_LOAD_TS}
+          FROM site_users
+"""
+
+ANCHOR_TREND_TABLES_SQL = f"""
+SELECT 'Trend' AS table_name, trend_id, NULL::VARCHAR AS name, NULL::INTEGER AS status_id,
+       {_LOAD_TS} AS load_date FROM search_trends
+UNION ALL SELECT 'Trend_Name', trend_id, name, NULL, {_LOAD_TS} FROM search_trends
+UNION ALL SELECT 'Trend_Status', trend_id, NULL, {_STATUS_ID.format(c="status")}, {_LOAD_TS} FROM search_trends
+"""
+
+ANCHOR_REQUEST_TABLES_SQL = f"""
+SELECT 'Request' AS table_name, request_id, NULL::BIGINT AS user_id, NULL::VARCHAR AS text,
+       NULL::TIMESTAMP AS date, {_LOAD_TS} AS load_date FROM search_requests
+UNION ALL SELECT 'Request_Text', request_id, NULL, text, NULL, {_LOAD_TS} FROM search_requests
+UNION ALL SELECT 'Request_Date', request_id, NULL, NULL, request_date, {_LOAD_TS} FROM search_requests
+UNION ALL SELECT 'Requested', request_id, user_id, NULL, NULL, {_LOAD_TS} FROM search_requests
+"""
+
+LIVES_TIE_SQL = f"SELECT user_id, region_id, {_LOAD_TS} AS load_date FROM user_regions"
+
+CONTAINS_TIE_SQL = f"SELECT trend_id, request_id, {_LOAD_TS} AS load_date FROM ({PHRASE_REQUEST_PAIRS_SQL})"
+
+_TABLE_COUNTS = """
+SELECT 'Region' AS table_name, count(*) * {m} AS row_count FROM geo_regions
+UNION ALL SELECT 'Region_Name', count(*) * {m} FROM geo_regions
+UNION ALL SELECT 'User', count(*) * {m} FROM site_users
+UNION ALL SELECT 'User_Username', count(*) * {m} FROM site_users
+UNION ALL SELECT 'User_Birthdate', count(*) * {m} FROM site_users
+UNION ALL SELECT 'User_Regdate', count(*) * {m} FROM site_users
+UNION ALL SELECT 'User_Gender', count(*) * {m} FROM site_users
+UNION ALL SELECT 'Trend', count(*) * {m} FROM search_trends
+UNION ALL SELECT 'Trend_Name', count(*) * {m} FROM search_trends
+UNION ALL SELECT 'Trend_Status', count(*) * {m} FROM search_trends
+UNION ALL SELECT 'Request', count(*) * {m} FROM search_requests
+UNION ALL SELECT 'Request_Text', count(*) * {m} FROM search_requests
+UNION ALL SELECT 'Request_Date', count(*) * {m} FROM search_requests
+UNION ALL SELECT 'Requested', count(*) * {m} FROM search_requests
+UNION ALL SELECT 'Lives', count(*) * {m} FROM user_regions
+UNION ALL SELECT 'Contains', count(*) * {c} FROM ({pairs})
+"""
+
+ANCHOR_TABLE_COUNTS_SQL = _TABLE_COUNTS.format(m=1, c=1, pairs=PHRASE_REQUEST_PAIRS_SQL)
+ANCHOR_TABLE_COUNTS_TWO_APPENDS_SQL = _TABLE_COUNTS.format(m=2, c=3, pairs=PHRASE_REQUEST_PAIRS_SQL)
+
+LIVES_APPENDED_TWICE_SQL = """
+SELECT user_id, region_id, TIMESTAMP '2024-12-15 12:00:00' AS load_date FROM user_regions
+UNION ALL
+SELECT user_id, region_id, TIMESTAMP '2024-12-16 12:00:00' FROM user_regions
+"""
+
+BOUND_TEXT_LOOKUP_SQL = """
+SELECT request_id FROM search_requests WHERE text = 'o''vera, "tolmi"'
+"""
+
+INPUT_ROW_COUNTS_SQL = """
+SELECT 'geo_regions' AS table_name, count(*) AS row_count FROM geo_regions
+UNION ALL SELECT 'search_trends', count(*) FROM search_trends
+UNION ALL SELECT 'trend_phrases', count(*) FROM trend_phrases
+UNION ALL SELECT 'site_users', count(*) FROM site_users
+UNION ALL SELECT 'user_regions', count(*) FROM user_regions
+UNION ALL SELECT 'search_requests', count(*) FROM search_requests
+"""
+
+USER_NODE_COLUMNS_SQL = """
+SELECT user_id AS userId, username, birthdate, reg_date AS regDate, gender FROM site_users
+"""
+
+LIVES_IN_EDGES_SQL = """
+SELECT l.user_id AS userId, l.region_id AS regionId
+FROM user_regions l JOIN site_users u ON l.user_id = u.user_id JOIN geo_regions g ON l.region_id = g.region_id
+"""
+
+CONTAINS_EDGES_SQL = """
+SELECT p.trend_id AS trendId, p.text
+FROM trend_phrases p JOIN search_trends t ON p.trend_id = t.trend_id
+WHERE p.text IS NOT NULL
+"""
+
+REQUESTED_EDGES_SQL = """
+SELECT r.user_id AS userId, r.request_id AS requestId, r.text, r.request_date AS requestDate
+FROM search_requests r JOIN site_users u ON r.user_id = u.user_id
+WHERE r.text IS NOT NULL
+"""
+
+REQUESTED_EDGES_UNTIL_DEC_1_SQL = """
+SELECT r.user_id AS userId, r.request_id AS requestId, r.text, r.request_date AS requestDate
+FROM search_requests r JOIN site_users u ON r.user_id = u.user_id
+WHERE r.text IS NOT NULL AND r.snapshot_date <= DATE '2024-12-01'
+"""
+
+SNAPSHOT_DATASET_COUNTS_SQL = f"""
+SELECT 'Region' AS dataset, count(*) AS row_count FROM geo_regions
+UNION ALL SELECT 'User', count(*) FROM site_users
+UNION ALL SELECT 'Trend', count(*) FROM search_trends
+UNION ALL SELECT 'LIVES_IN', count(*) FROM ({LIVES_IN_EDGES_SQL})
+UNION ALL SELECT 'CONTAINS', count(*) FROM ({CONTAINS_EDGES_SQL})
+UNION ALL SELECT 'REQUESTED', count(*) FROM ({REQUESTED_EDGES_SQL})
+"""
+
+REQUEST_TEXT_ROUND_TRIP_SQL = """
+SELECT user_id, request_id, text, request_date FROM search_requests
+"""
+
+REGIONS_OF_LATER_DATE_SQL = "SELECT region_id, name FROM geo_regions WHERE region_id <> 33"
+
+ALL_REQUEST_ROWS_SQL = "SELECT * FROM search_requests"
+
+SNAPSHOT_RULE_COUNTS_SQL = """
+SELECT 'user_gender' AS rule, count(*) FILTER (WHERE gender IS NULL OR gender NOT IN ('Male', 'Female')) AS bad_rows
+FROM site_users
+UNION ALL SELECT 'trend_status', count(*) FILTER (WHERE status IS NULL OR status NOT IN ('active', 'inactive'))
+FROM search_trends
+UNION ALL SELECT 'phrase_text_null', count(*) FILTER (WHERE text IS NULL) FROM trend_phrases
+UNION ALL SELECT 'request_text_null', count(*) FILTER (WHERE text IS NULL) FROM search_requests
+UNION ALL SELECT 'request_date_null', count(*) FILTER (WHERE request_date IS NULL) FROM search_requests
+"""
+
+DANGLING_EDGE_COUNTS_SQL = """
+SELECT 'user_regions.user_id' AS check_name, count(*) AS bad_rows FROM user_regions l
+WHERE NOT EXISTS (SELECT 1 FROM site_users u WHERE u.user_id = l.user_id)
+UNION ALL SELECT 'user_regions.region_id', count(*) FROM user_regions l
+WHERE NOT EXISTS (SELECT 1 FROM geo_regions g WHERE g.region_id = l.region_id)
+UNION ALL SELECT 'trend_phrases.trend_id', count(*) FROM trend_phrases p
+WHERE NOT EXISTS (SELECT 1 FROM search_trends t WHERE t.trend_id = p.trend_id)
+UNION ALL SELECT 'search_requests.user_id', count(*) FROM search_requests r
+WHERE NOT EXISTS (SELECT 1 FROM site_users u WHERE u.user_id = r.user_id)
+UNION ALL SELECT 'site_users.no_region', count(DISTINCT user_id) FROM site_users u
+WHERE NOT EXISTS (SELECT 1 FROM user_regions l WHERE l.user_id = u.user_id)
+"""
+
+REPEATED_REQUEST_IDS_SQL = """
+WITH r AS (
+  SELECT *, first_value(user_id) OVER w AS fu, first_value(text) OVER w AS ft,
+         first_value(request_date) OVER w AS fd
+  FROM search_requests
+  WINDOW w AS (PARTITION BY request_id ORDER BY snapshot_date, batch_no)
+)
+SELECT request_id, count(*) AS rows, count(DISTINCT snapshot_date) AS snapshots,
+       min(snapshot_date) AS first_snapshot, max(snapshot_date) AS last_snapshot,
+       bool_and(user_id IS NOT DISTINCT FROM fu AND text IS NOT DISTINCT FROM ft
+                AND request_date IS NOT DISTINCT FROM fd) AS same_content
+FROM r GROUP BY request_id HAVING count(*) > 1
+"""
+
+SNAPSHOT_LATENESS_SQL = """
+SELECT snapshot_date, count(*) AS rows,
+       count(*) FILTER (WHERE snapshot_date - CAST(request_date AS DATE) BETWEEN 0 AND 1) AS on_time,
+       count(*) FILTER (WHERE snapshot_date - CAST(request_date AS DATE) > 1) AS late,
+       count(*) FILTER (WHERE request_date IS NULL) AS undated,
+       max(snapshot_date - CAST(request_date AS DATE))::INTEGER AS max_lag
+FROM search_requests GROUP BY snapshot_date
+"""
+
+FIRST_EXTRACTIONS_SQL = """
+SELECT user_id, request_id, text, request_date, snapshot_date, batch_no
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id
+        ORDER BY snapshot_date, batch_no, request_date NULLS FIRST, text NULLS FIRST, user_id NULLS FIRST) AS pick
+      FROM search_requests)
+WHERE pick = 1
+"""
+
+FIRST_EXTRACTIONS_STREAMED_SQL = """
+SELECT user_id, request_id, text, request_date, snapshot_date
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id
+        ORDER BY snapshot_date, batch_no, request_date NULLS FIRST, text NULLS FIRST, user_id NULLS FIRST) AS pick
+      FROM search_requests)
+WHERE pick = 1
+"""
+
+MOST_REQUESTED_TEXT_IDS_SQL = """
+WITH top AS (SELECT text FROM search_requests WHERE text IS NOT NULL GROUP BY text
+             ORDER BY count(*) DESC, text LIMIT 1)
+SELECT request_id FROM search_requests WHERE text = (SELECT text FROM top)
+"""
+
+STAMPED_REGIONS_SQL = f"SELECT region_id, name, {_LOAD_TS} AS load_date FROM geo_regions"
+
+RENAMED_USER_COLUMNS_SQL = "SELECT user_id, reg_date, gender AS gender_code FROM site_users"
+
+TYPED_USER_VALUES_SQL = "SELECT user_id, birthdate, reg_date FROM site_users"
+
+SNAPSHOT_DATE_TEXT_SQL = """
+SELECT DISTINCT snapshot_date, strftime(snapshot_date, '%Y-%m-%d') AS day_text,
+       strftime(snapshot_date + INTERVAL 12 HOUR, '%Y-%m-%d %H:%M:%S') AS stamp_text
+FROM search_requests
+"""
+
+DAILY_TREND_PAIRS_SQL = """
+SELECT p.trend_id, CAST(r.request_date AS DATE) AS day, count(*) AS requests,
+       count(DISTINCT r.request_id) AS distinct_request_ids
+FROM trend_phrases p JOIN search_requests r ON p.text = r.text
+WHERE r.request_date IS NOT NULL
+GROUP BY ALL
+"""
+
+HOURLY_TREND_PAIRS_SQL = """
+SELECT p.trend_id, date_trunc('hour', r.request_date) AS window_start,
+       date_trunc('hour', r.request_date) + INTERVAL 1 HOUR AS window_end, count(*) AS requests
+FROM trend_phrases p JOIN search_requests r ON p.text = r.text
+WHERE r.request_date IS NOT NULL
+GROUP BY ALL
+"""
+
+TREND_REGION_REACH_SQL = f"""
+SELECT c.trend_id, l.region_id, count(DISTINCT r.user_id) AS users, count(DISTINCT c.request_id) AS requests
+FROM ({PHRASE_REQUEST_PAIRS_SQL}) c
+JOIN search_requests r ON c.request_id = r.request_id
+JOIN user_regions l ON r.user_id = l.user_id
+GROUP BY ALL
+"""
+
+UNMATCHED_TEXTS_SQL = """
+SELECT text, count(*) AS requests, count(DISTINCT user_id) AS users
+FROM search_requests r
+WHERE text IS NOT NULL AND NOT EXISTS (SELECT 1 FROM trend_phrases p WHERE p.text = r.text)
+GROUP BY text
+"""
+
+HEAVY_TEXTS_SQL = """
+SELECT text, count(*) AS requests FROM search_requests WHERE text IS NOT NULL GROUP BY text
+HAVING count(*) >= 0.01 * (SELECT count(text) FROM search_requests)
+"""
+
+RELATED_TRENDS_SQL = """
+WITH reach AS (SELECT DISTINCT p.trend_id, r.user_id
+               FROM trend_phrases p JOIN search_requests r ON p.text = r.text),
+shared AS (SELECT a.trend_id, b.trend_id AS related_trend_id, count(*) AS shared_users
+           FROM reach a JOIN reach b ON a.user_id = b.user_id AND a.trend_id <> b.trend_id
+           GROUP BY ALL)
+SELECT trend_id, rank::INTEGER AS rank, related_trend_id, shared_users
+FROM (SELECT *, row_number() OVER (PARTITION BY trend_id ORDER BY shared_users DESC, related_trend_id) AS rank
+      FROM shared)
+WHERE rank <= 5
+"""
+
+# Report name -> reference SQL.
+REFERENCE_SQL: dict[str, str] = {
+    "resolve_contains": PHRASE_REQUEST_PAIRS_SQL,
+    "join_trend_facts": TREND_FACTS_SQL,
+    "join_request_facts": REQUEST_FACTS_SQL,
+    "trends_aggregate": TRENDS_SUMMARY_SQL,
+    "run_sql_file": TRENDS_SUMMARY_SQL,
+    "requests_aggregate": REQUEST_COUNTS_SQL,
+    "first_per_group": FIRST_SUMMARY_PER_PAIR_SQL,
+    "filter_trend_region": ONE_TREND_REGION_COUNTS_SQL,
+    "gender_totals": GENDER_TOTALS_SQL,
+    "keyword_totals": KEYWORD_TOTALS_SQL,
+    "top_keywords": TOP_KEYWORDS_SQL,
+    "mart_gender_consistency": MART_GENDER_MISMATCH_SQL,
+    "age_years": USER_AGES_SQL,
+    "round_average": TREND_MEAN_AGES_SQL,
+    "encode_knot": GENDER_CODES_SQL,
+    "gender_label": GENDER_LABELS_SQL,
+    "load_regions": ANCHOR_REGION_TABLES_SQL,
+    "load_users": ANCHOR_USER_TABLES_SQL,
+    "load_trends": ANCHOR_TREND_TABLES_SQL,
+    "load_requests": ANCHOR_REQUEST_TABLES_SQL,
+    "load_lives": LIVES_TIE_SQL,
+    "load_contains": CONTAINS_TIE_SQL,
+    "load_warehouse": ANCHOR_TABLE_COUNTS_SQL,
+    "load_snapshot_days": ANCHOR_TABLE_COUNTS_SQL,
+    "load_warehouse_append": ANCHOR_TABLE_COUNTS_TWO_APPENDS_SQL,
+    "append_table": LIVES_APPENDED_TWICE_SQL,
+    "run_sql": BOUND_TEXT_LOOKUP_SQL,
+    "row_count": INPUT_ROW_COUNTS_SQL,
+    "flatten_properties": USER_NODE_COLUMNS_SQL,
+    "read_node_file": USER_NODE_COLUMNS_SQL,
+    "match_lives_in": LIVES_IN_EDGES_SQL,
+    "match_contains": CONTAINS_EDGES_SQL,
+    "export_relationships": CONTAINS_EDGES_SQL,
+    "match_requested": REQUESTED_EDGES_SQL,
+    "reextract_same_date": REQUESTED_EDGES_UNTIL_DEC_1_SQL,
+    "extract_snapshot": SNAPSHOT_DATASET_COUNTS_SQL,
+    "csv_round_trip": REQUEST_TEXT_ROUND_TRIP_SQL,
+    "read_snapshot_date": REGIONS_OF_LATER_DATE_SQL,
+    "union_batches": ALL_REQUEST_ROWS_SQL,
+    "validate_snapshot": SNAPSHOT_RULE_COUNTS_SQL,
+    "dangling_references": DANGLING_EDGE_COUNTS_SQL,
+    "repeated_requests": REPEATED_REQUEST_IDS_SQL,
+    "late_arrivals": SNAPSHOT_LATENESS_SQL,
+    "dedupe_requests": FIRST_EXTRACTIONS_SQL,
+    "streaming_dedupe_requests": FIRST_EXTRACTIONS_STREAMED_SQL,
+    "lookup_by_text": MOST_REQUESTED_TEXT_IDS_SQL,
+    "stamp_load_date": STAMPED_REGIONS_SQL,
+    "project_rename": RENAMED_USER_COLUMNS_SQL,
+    "typed_values": TYPED_USER_VALUES_SQL,
+    "format_dates": SNAPSHOT_DATE_TEXT_SQL,
+    "daily_trend_requests": DAILY_TREND_PAIRS_SQL,
+    "streaming_hourly_trend_requests": HOURLY_TREND_PAIRS_SQL,
+    "trend_region_reach": TREND_REGION_REACH_SQL,
+    "unmatched_search_texts": UNMATCHED_TEXTS_SQL,
+    "approx_top_texts": HEAVY_TEXTS_SQL,
+    "related_trends": RELATED_TRENDS_SQL,
+}
