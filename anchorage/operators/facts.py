@@ -27,10 +27,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from anchorage.functions.scalars import age_years, round_half_up
+from anchorage.functions.scalars import age_years, gender_label, round_half_up
 from anchorage.operators.joins import broadcast_if_small
 
 Tables = Mapping[str, DataFrame]
@@ -217,52 +217,64 @@ def trend_age_means(t: Tables, as_of: dt.date, phrases: DataFrame | None = None)
 def trend_region_totals(t: Tables, as_of: dt.date, phrases: DataFrame | None = None) -> DataFrame:
     """Per ``(trend_id, region_id)`` before names: fact rows, aged rows, age sum, extremes.
 
-    Region ids without a Region_Name row are still present here.
+    Region ids without a Region_Name row are still present here.  With
+    ``phrases`` the counts per ``(text, user)`` meet the user side and the
+    broadcast phrase table in one stage, whose partial aggregate collapses the
+    expansion to trends before anything is shuffled.
     """
     uw = user_region_weights(t, as_of)
     if phrases is None:
-        per_key, key = trend_user_counts(t), "trend_id"
+        per_key, mult = trend_user_counts(t), F.col("n")
+        joined = per_key.join(uw, "user_id")
     else:
-        per_key, key = text_user_counts(t), "text"
-    per_pair = (per_key.join(uw, "user_id")
-                .groupBy(key, "region_id")
-                .agg(F.sum(F.col("n") * F.col("rows")).alias("rows"),
-                     F.sum(F.col("n") * F.col("ages")).alias("ages"),
-                     F.sum(F.col("n") * F.col("age_sum")).alias("age_sum"),
-                     F.min("min_age").alias("min_age"), F.max("max_age").alias("max_age")))
-    if phrases is not None:
-        per_pair = (per_pair.join(_phrase_counts(phrases), "text")
-                    .groupBy("trend_id", "region_id")
-                    .agg(F.sum(F.col("rows") * F.col("n_p")).alias("rows"),
-                         F.sum(F.col("ages") * F.col("n_p")).alias("ages"),
-                         F.sum(F.col("age_sum") * F.col("n_p")).alias("age_sum"),
-                         F.min("min_age").alias("min_age"), F.max("max_age").alias("max_age")))
-    return per_pair
+        per_key = text_user_counts(t)
+        joined = per_key.join(uw, "user_id").join(_phrase_counts(phrases), "text")
+        mult = F.col("n") * F.col("n_p")
+    return (joined.groupBy("trend_id", "region_id")
+            .agg(F.sum(mult * F.col("rows")).alias("rows"),
+                 F.sum(mult * F.col("ages")).alias("ages"),
+                 F.sum(mult * F.col("age_sum")).alias("age_sum"),
+                 F.min("min_age").alias("min_age"), F.max("max_age").alias("max_age")))
+
+
+def _request_fact_counts(t: Tables, phrases: DataFrame | None, gender: Column, gender_name: str,
+                         keys: list[str]) -> DataFrame:
+    """Request fact rows counted by ``keys``, the user's gender given by ``gender``."""
+    g = t["User_Gender"].groupBy("user_id", gender.alias(gender_name)).agg(F.count(F.lit(1)).alias("n_g"))
+    lv = _count_by(t["Lives"], "user_id", "region_id", name="n_l")
+    user_side = g.join(lv, "user_id").select("user_id", gender_name, "region_id",
+                                              (F.col("n_g") * F.col("n_l")).alias("w"))
+    if phrases is None:
+        joined = trend_text_user_counts(t).join(user_side, "user_id")
+        mult = F.col("n") * F.col("w")
+    else:
+        p = _phrase_counts(phrases).withColumnRenamed("text", "matched_text")
+        joined = matched_text_user_counts(t).join(user_side, "user_id").join(p, "matched_text")
+        mult = F.col("n") * F.col("w") * F.col("n_p")
+    return (joined.groupBy(*keys)
+            .agg(F.sum(mult).alias("request_count")))
 
 
 def requests_aggregate(t: Tables, phrases: DataFrame | None = None) -> DataFrame:
     """Request fact rows counted by ``(text, gender_id, region_id, trend_id)``.
 
     A null ``gender_id`` forms its own group.  Exactly the aggregate of
-    ``request_facts``, computed from counts.  With ``phrases`` (see
-    ``trends_aggregate``) texts are expanded to trends after the user side is
-    collapsed to gender and region.
+    ``request_facts``, computed from counts; ``phrases`` as in
+    ``trends_aggregate``.
     """
-    g = _count_by(t["User_Gender"], "user_id", "gender_id", name="n_g")
-    lv = _count_by(t["Lives"], "user_id", "region_id", name="n_l")
-    user_side = g.join(lv, "user_id").select("user_id", "gender_id", "region_id",
-                                              (F.col("n_g") * F.col("n_l")).alias("w"))
-    if phrases is None:
-        per_key, keys = trend_text_user_counts(t), ["trend_id", "text"]
-    else:
-        per_key, keys = matched_text_user_counts(t), ["matched_text", "text"]
-    counted = (per_key.join(user_side, "user_id")
-               .groupBy(*keys, "gender_id", "region_id")
-               .agg(F.sum(F.col("n") * F.col("w")).alias("request_count")))
-    if phrases is not None:
-        p = _phrase_counts(phrases).withColumnRenamed("text", "matched_text")
-        counted = (counted.join(p, "matched_text")
-                   .groupBy("trend_id", "text", "gender_id", "region_id")
-                   .agg(F.sum(F.col("request_count") * F.col("n_p")).alias("request_count")))
+    counted = _request_fact_counts(t, phrases, F.col("gender_id"), "gender_id",
+                                   ["text", "gender_id", "region_id", "trend_id"])
     return counted.select(F.col("text").alias("request_text"), "request_count", "gender_id", "region_id",
                           "trend_id")
+
+
+def labelled_keyword_counts(t: Tables, phrases: DataFrame | None = None) -> DataFrame:
+    """Request fact rows per trend, region, gender label and text.
+
+    The same counts as ``requests_aggregate`` summed over the codes of one
+    label, computed in one pass instead of two.
+    """
+    counted = _request_fact_counts(t, phrases, gender_label("gender_id"), "gender",
+                                   ["trend_id", "region_id", "gender", "text"])
+    return counted.select("trend_id", "region_id", "gender", F.col("text").alias("request_text"),
+                          "request_count")

@@ -11,12 +11,19 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after counting that it is within ``max_rows``.
 
     Beyond the bound the DataFrame is returned unmarked and the planner uses a
     shuffle join (with adaptive execution splitting skewed keys).  The count
-    stops after ``max_rows + 1`` rows, so a large input is never fully scanned.
+    stops after ``max_rows + 1`` rows, so a large input is never fully scanned,
+    and its answer is remembered for the same plan, so a table used by several
+    joins is counted once.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _checked[key] else df

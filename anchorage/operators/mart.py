@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from anchorage.functions.json_layout import compact_json, pretty_gender_stats
 from anchorage.functions.scalars import gender_label, gender_rank
-from anchorage.operators.facts import Tables, requests_aggregate, trends_aggregate
+from anchorage.operators.facts import Tables, labelled_keyword_counts, trends_aggregate
 
 GENDER_STATS_TYPE = "map<string,struct<request_count:bigint,popular_keys:map<string,bigint>>>"
 
@@ -77,23 +77,33 @@ def top_keywords(keywords: DataFrame, k: int = 5) -> DataFrame:
 
 
 def gender_stats(detail: DataFrame, k: int = 5) -> DataFrame:
+    """``(trend_id, region_id, gender_stats)`` from request-count rows."""
+    return gender_stats_from_keywords(keyword_totals(detail), k)
+
+
+def gender_stats_from_keywords(keywords: DataFrame, k: int = 5) -> DataFrame:
     """``(trend_id, region_id, gender_stats)`` with the nested map of the mart.
 
-    The map lists 'male' before 'female' and each ``popular_keys`` map in rank
-    order; a label with no rows is absent.
+    ``keywords`` holds one count per trend, region, gender label and text.
+    One window per (trend, region, label) gives both the label's total over
+    all texts and the rank of each text; the map lists 'male' before
+    'female' and each ``popular_keys`` map in rank order; a label with no
+    rows is absent.
     """
-    kw = keyword_totals(detail)
-    totals = kw.groupBy("trend_id", "region_id", "gender").agg(F.sum("request_count").alias("total"))
-    top = (top_keywords(kw, k)
-           .groupBy("trend_id", "region_id", "gender")
-           .agg(F.array_sort(F.collect_list(F.struct("rank", "request_text", "request_count"))).alias("top")))
-    per_gender = (totals.join(top, ["trend_id", "region_id", "gender"], "left")
+    group = Window.partitionBy("trend_id", "region_id", "gender")
+    ranked = (keywords
+              .withColumn("total", F.sum("request_count").over(group))
+              .withColumn("rank", F.row_number().over(
+                  group.orderBy(F.col("request_count").desc(), F.col("request_text").asc())))
+              .where(F.col("rank") <= k))
+    per_gender = (ranked.groupBy("trend_id", "region_id", "gender")
+                  .agg(F.first("total").alias("total"),
+                       F.array_sort(F.collect_list(F.struct("rank", "request_text", "request_count"))).alias("top"))
                   .select("trend_id", "region_id", "gender",
                           F.struct(
                               F.col("total").cast("bigint").alias("request_count"),
                               F.map_from_entries(F.transform(
-                                  F.coalesce(F.col("top"), F.array()),
-                                  lambda e: F.struct(e["request_text"], e["request_count"].cast("bigint"))
+                                  "top", lambda e: F.struct(e["request_text"], e["request_count"].cast("bigint"))
                               )).alias("popular_keys"),
                           ).alias("stats")))
     return (per_gender.groupBy("trend_id", "region_id")
@@ -121,7 +131,7 @@ def trends_mart_typed(t: Tables, as_of: dt.date, k: int = 5, phrases: DataFrame
     ``facts.trend_user_counts``.
     """
     summary = first_per_group(trends_aggregate(t, as_of, phrases))
-    stats = gender_stats(requests_aggregate(t, phrases), k)
+    stats = gender_stats_from_keywords(labelled_keyword_counts(t, phrases), k)
     joined = attach_gender_stats(summary, stats)
     return joined.select(
         "trend_id", "region_id",

@@ -116,7 +116,7 @@ def attach_gender_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     t = model(spark, data_dir)
     p = phrases(spark, data_dir)
     summary = mart.first_per_group(facts.trends_aggregate(t, AS_OF, p))
-    stats = mart.gender_stats(facts.requests_aggregate(t, p), TOP_K)
+    stats = mart.gender_stats_from_keywords(facts.labelled_keyword_counts(t, p), TOP_K)
     joined = mart.attach_gender_stats(summary, stats)
     return joined.select("trend_id", "region_id", "trend_name", "region", "request_count", "min_age",
                          "avg_age", "max_age", compact_json("gender_stats").alias("gender_stats"))
