@@ -85,14 +85,16 @@ def gender_stats_from_keywords(keywords: DataFrame, k: int = 5) -> DataFrame:
     """``(trend_id, region_id, gender_stats)`` with the nested map of the mart.
 
     ``keywords`` holds one count per trend, region, gender label and text.
-    One window per (trend, region, label) gives both the label's total over
-    all texts and the rank of each text; the map lists 'male' before
+    Windows over each (trend, region, label) give both the label's total
+    over all its rows and the rank of each text; the map lists 'male' before
     'female' and each ``popular_keys`` map in rank order; a label with no
-    rows is absent.
+    rows is absent.  A null text (a request whose copies disagree on their
+    text) counts in the total but is not a popular key.
     """
     group = Window.partitionBy("trend_id", "region_id", "gender")
     ranked = (keywords
               .withColumn("total", F.sum("request_count").over(group))
+              .where(F.col("request_text").isNotNull())
               .withColumn("rank", F.row_number().over(
                   group.orderBy(F.col("request_count").desc(), F.col("request_text").asc())))
               .where(F.col("rank") <= k))
