@@ -16,6 +16,7 @@ Report = Callable[[SparkSession, str], DataFrame]
 REPORTS: dict[str, Report] = {
     "trends_mart": R.trends_mart,
     "trends_mart_typed": R.trends_mart_typed,
+    "trend_mart_by_snapshot": R.trend_mart_by_snapshot,
     "resolve_contains": R.resolve_contains,
     "join_trend_facts": R.join_trend_facts,
     "join_request_facts": R.join_request_facts,

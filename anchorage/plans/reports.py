@@ -183,3 +183,12 @@ def gender_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender codes and labels: code 1 is male, anything else (null included) female."""
     coded = encode_knot(spark, data_dir)
     return coded.select("user_id", "gender_id", S.gender_label("gender_id").alias("gender"))
+
+
+def trend_mart_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart's request count per trend and region as of each snapshot day."""
+    from anchorage.operators.history import mart_counts_by_snapshot
+
+    tables = load_search_tables(spark, data_dir)
+    requests = tables.requests.select("request_id", "user_id", "text", "snapshot_date")
+    return mart_counts_by_snapshot(requests, model(spark, data_dir), phrases(spark, data_dir), AS_OF)
