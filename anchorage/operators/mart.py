@@ -65,12 +65,14 @@ def top_keywords(keywords: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most requested texts per trend, region and gender, ranked 1..k.
 
     Order: count descending, then text ascending by code point; ties at the
-    cut lose on text order.  The filter on ``row_number`` lets Spark keep only
-    the top ``k`` of each group inside every map task before the shuffle.
+    cut lose on text order.  A null text is not ranked.  The filter on
+    ``row_number`` lets Spark keep only the top ``k`` of each group inside
+    every map task before the shuffle.
     """
     w = Window.partitionBy("trend_id", "region_id", "gender").orderBy(
         F.col("request_count").desc(), F.col("request_text").asc())
-    return (keywords.withColumn("rank", F.row_number().over(w))
+    return (keywords.where(F.col("request_text").isNotNull())
+            .withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k)
             .select("trend_id", "region_id", "gender", F.col("rank").cast("int").alias("rank"),
                     "request_text", "request_count"))

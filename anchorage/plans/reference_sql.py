@@ -87,7 +87,7 @@ TOP_KEYWORDS_SQL = f"""
 SELECT trend_id, region_id, gender, rank::INTEGER AS rank, request_text, request_count
 FROM (SELECT *, row_number() OVER (PARTITION BY trend_id, region_id, gender
                                    ORDER BY request_count DESC, request_text ASC) AS rank
-      FROM ({KEYWORD_TOTALS_SQL}))
+      FROM ({KEYWORD_TOTALS_SQL}) WHERE request_text IS NOT NULL)
 WHERE rank <= 5
 """
 
