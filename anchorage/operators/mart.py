@@ -22,9 +22,6 @@ from anchorage.operators.facts import Tables, labelled_keyword_counts, trends_ag
 
 GENDER_STATS_TYPE = "map<string,struct<request_count:bigint,popular_keys:map<string,bigint>>>"
 
-SUMMARY_COLUMNS = ("trend_id", "trend_name", "request_count", "min_age", "avg_age", "max_age",
-                   "region_id", "region")
-
 
 def first_per_group(summary: DataFrame, keys=("trend_id", "region_id"),
                     order=("trend_name", "region")) -> DataFrame:

@@ -34,8 +34,6 @@ EDGE_COLUMNS: dict[str, tuple[str, ...]] = {
     "REQUESTED": ("userId", "requestId", "text", "requestDate"),
 }
 
-DATASET_NAMES = ("Region", "User", "Trend", "LIVES_IN", "CONTAINS", "REQUESTED")
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table, ``<data_dir>/<name>.parquet``."""

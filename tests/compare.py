@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("geo_regions", "search_trends", "trend_phrases", "site_users", "user_regions", "search_requests")
+from anchorage.sources.tables import TABLE_NAMES as TABLES
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
