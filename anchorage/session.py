@@ -37,3 +37,45 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     from the first iteration.
     """
     return df.checkpoint(eager=True)
+
+
+# Target size of one shuffle partition after adaptive coalescing.
+PARTITION_BYTES = 128 * 1024 * 1024
+# How much larger than the input the widest shuffle of the jobs gets (request
+# rows expanded to trend pairs before they are counted).
+SHUFFLE_EXPANSION = 4
+
+
+def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` on ``cores`` cores.
+
+    Shuffles start with enough partitions that none exceeds the target size
+    even at the widest step; adaptive execution then coalesces small ones and
+    splits skewed join partitions.  Scans read up to 256 MiB per split.
+    """
+    wanted = -(-input_bytes * SHUFFLE_EXPANSION // PARTITION_BYTES)
+    partitions = max(2 * cores, min(wanted, 100_000))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(2 * PARTITION_BYTES),
+    }
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files below ``path``, from the file system's own summary."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
+def apply_scale_settings(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Apply ``scale_settings`` for the tables in ``data_dir``; returns what was set."""
+    settings = scale_settings(input_bytes(spark, data_dir), spark.sparkContext.defaultParallelism)
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings
