@@ -74,49 +74,76 @@ def bipartite_pagerank(edges: DataFrame, iterations: int = 20, damping: float =
     return items.select(F.expr("substring(node, 3)").alias("item"), F.col("rank").alias("score"))
 
 
-# Largest number of distinct items whose co-occurrence matrix is built in one task.
-MAX_COOCCURRENCE_ITEMS = 20_000
-
-
-def cooccurrence_counts(pairs: DataFrame, block_users: int = 4096) -> DataFrame:
+def cooccurrence_counts(pairs: DataFrame, block_items: int = 2048, block_users: int = 4096) -> DataFrame:
     """``(item_a, item_b, shared)``: distinct users holding both items, for every ordered pair a != b.
 
-    The item set is small and fixed (it is checked), the users many.  Users
-    are hash-partitioned; inside each partition the user x item incidence of
-    a block of users is multiplied with itself (numpy), giving that block's
-    item x item counts, and only those partial matrices are shuffled and
-    summed.  No task ever lists the item pairs of one user.
+    A tiled product of the user x item incidence matrix with itself.  Items
+    are hashed into ``ceil(items / block_items)`` blocks; each ``(user,
+    item)`` row is copied to the block pairs ``(i, j)``, ``i <= j``, that need
+    its block, and the rows of one block pair are spread over tasks by user.
+    Each task multiplies the dense incidence of up to ``block_users`` users at
+    a time (numpy) and emits only the summed item x item counts of its slice,
+    which are then added up per pair.  No task lists the item pairs of one
+    user, and no item list passes through the driver, so the item set may be
+    any size; the copies grow with the number of blocks, as in any blocked
+    matrix product.
     """
-    pairs = pairs.select(F.col("user").cast("bigint").alias("user"), F.col("item").cast("bigint").alias("item"))
-    items = [r.item for r in pairs.select("item").distinct().orderBy("item")
-             .limit(MAX_COOCCURRENCE_ITEMS + 1).collect()]
-    if len(items) > MAX_COOCCURRENCE_ITEMS:
-        raise ValueError(f"more than {MAX_COOCCURRENCE_ITEMS} items; co-occurrence counts need a smaller item set")
-    index = {v: i for i, v in enumerate(items)}
-    item_array = np.array(items, dtype=np.int64)
-    size = len(items)
-
-    def gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((size, size), dtype=np.int64)
+    pairs = (pairs.select(F.col("user").cast("bigint").alias("user"), F.col("item").cast("bigint").alias("item"))
+             .distinct())
+    n_items = pairs.select("item").distinct().count()
+    blocks = max(1, -(-n_items // block_items))
+    own = pairs.withColumn("own", F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int"))
+    # A row of block b is the left factor of pairs (b, j), j >= b, and the
+    # right factor of pairs (i, b), i < b.
+    left = own.select("user", "item", F.col("own").alias("bi"),
+                      F.explode(F.sequence(F.col("own"), F.lit(blocks - 1))).alias("bj"),
+                      F.lit(0).alias("side"))
+    right = own.where(F.col("own") > 0).select(
+        "user", "item", F.explode(F.sequence(F.lit(0), F.col("own") - 1)).alias("bi"),
+        F.col("own").alias("bj"), F.lit(1).alias("side"))
+
+    def block_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frames = [b for b in batches if len(b)]
-        if frames:
-            df = pd.concat(frames, ignore_index=True).drop_duplicates()
-            user_codes, _ = pd.factorize(df["user"], sort=False)
-            cols = df["item"].map(index).to_numpy()
-            order = np.argsort(user_codes, kind="stable")
-            user_codes, cols = user_codes[order], cols[order]
-            n_users = user_codes.max() + 1
+        if not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True)
+        for (bi, bj), g in rows.groupby(["bi", "bj"], sort=False):
+            diagonal = bi == bj
+            a_rows = g[g["side"] == 0]
+            b_rows = a_rows if diagonal else g[g["side"] == 1]
+            if a_rows.empty or b_rows.empty:
+                continue
+            a_codes, a_items = pd.factorize(a_rows["item"], sort=False)
+            b_codes, b_items = (a_codes, a_items) if diagonal else pd.factorize(b_rows["item"], sort=False)
+            users, _ = pd.factorize(pd.concat([a_rows["user"], b_rows["user"]], ignore_index=True), sort=False)
+            a_users, b_users = users[:len(a_rows)], users[len(a_rows):]
+            n_users = users.max() + 1
+            total = np.zeros((len(a_items), len(b_items)), dtype=np.int64)
+            a_order, b_order = np.argsort(a_users, kind="stable"), np.argsort(b_users, kind="stable")
+            a_users, a_codes = a_users[a_order], a_codes[a_order]
+            b_users, b_codes = b_users[b_order], b_codes[b_order]
             for start in range(0, n_users, block_users):
-                lo, hi = np.searchsorted(user_codes, [start, start + block_users])
-                block = np.zeros((min(block_users, n_users - start), size), dtype=np.float32)
-                block[user_codes[lo:hi] - start, cols[lo:hi]] = 1.0
-                total += np.rint(block.T @ block).astype(np.int64)
-        np.fill_diagonal(total, 0)
-        a, b = np.nonzero(total)
-        yield pd.DataFrame({"item_a": item_array[a], "item_b": item_array[b], "shared": total[a, b]})
-
-    spread = pairs.distinct().repartition("user")
-    partial = spread.mapInPandas(gram, "item_a long, item_b long, shared long")
+                width = min(block_users, n_users - start)
+                lo, hi = np.searchsorted(a_users, [start, start + block_users])
+                a = np.zeros((width, len(a_items)), dtype=np.float32)
+                a[a_users[lo:hi] - start, a_codes[lo:hi]] = 1.0
+                if diagonal:
+                    b = a
+                else:
+                    lo, hi = np.searchsorted(b_users, [start, start + block_users])
+                    b = np.zeros((width, len(b_items)), dtype=np.float32)
+                    b[b_users[lo:hi] - start, b_codes[lo:hi]] = 1.0
+                total += np.rint(a.T @ b).astype(np.int64)
+            x, y = np.nonzero(total)
+            ia, ib = np.asarray(a_items)[x], np.asarray(b_items)[y]
+            keep = ia != ib
+            ia, ib, shared = ia[keep], ib[keep], total[x, y][keep]
+            yield pd.DataFrame({"item_a": ia, "item_b": ib, "shared": shared})
+            if not diagonal:
+                yield pd.DataFrame({"item_a": ib, "item_b": ia, "shared": shared})
+
+    spread = left.unionByName(right).repartition("bi", "bj", "user")
+    partial = spread.mapInPandas(block_products, "item_a long, item_b long, shared long")
     return partial.groupBy("item_a", "item_b").agg(F.sum("shared").alias("shared"))
 
 

@@ -129,3 +129,22 @@ def test_pagerank_matches_power_iteration(spark):
         r = 0.15 / 6 + 0.85 * m @ r
     for i in (1, 2, 3):
         assert abs(got[i] - r[idx[f"i:{i}"]]) < 1e-9
+
+
+def test_tiled_cooccurrence_equals_brute_force(spark):
+    # Repeated pairs, items nobody shares, a user reaching every item, users with one item.
+    rows = [(1, 10), (1, 11), (1, 11), (2, 10), (2, 12), (3, 12), (3, 13), (4, 14),
+            (5, 10), (5, 11), (5, 12), (5, 13), (5, 15), (6, 15), (7, 16), (7, 10)]
+    expected = defaultdict(int)
+    users = defaultdict(set)
+    for u, i in rows:
+        users[u].add(i)
+    for held in users.values():
+        for a in held:
+            for b in held:
+                if a != b:
+                    expected[(a, b)] += 1
+    pairs = spark.createDataFrame(rows, "user bigint, item bigint")
+    for block_items in (2, 3, 100):
+        got = graph_algos.cooccurrence_counts(pairs, block_items=block_items, block_users=2)
+        assert {(r.item_a, r.item_b): r.shared for r in got.collect()} == dict(expected), block_items
