@@ -42,12 +42,11 @@ def trend_region_reach(phrases: DataFrame, requests: DataFrame, user_regions: Da
     rid_user = requests.select("request_id", "user_id").distinct()
     trend_rid = rid_text.join(_distinct_phrases(phrases), "text").select("trend_id", "request_id").distinct()
     lives = user_regions.select("user_id", "region_id").distinct()
+    # Each input is distinct, so the fact rows are distinct (trend, request,
+    # user, region) tuples; one aggregate counts both distinct columns.
     facts = trend_rid.join(rid_user, "request_id").join(lives, "user_id")
-    users = facts.select("trend_id", "region_id", "user_id").distinct() \
-        .groupBy("trend_id", "region_id").agg(F.count(F.lit(1)).alias("users"))
-    reqs = facts.select("trend_id", "region_id", "request_id").distinct() \
-        .groupBy("trend_id", "region_id").agg(F.count(F.lit(1)).alias("requests"))
-    return users.join(reqs, ["trend_id", "region_id"])
+    return facts.groupBy("trend_id", "region_id").agg(F.count_distinct("user_id").alias("users"),
+                                                      F.count_distinct("request_id").alias("requests"))
 
 
 def unmatched_search_texts(phrases: DataFrame, requests: DataFrame) -> DataFrame:
