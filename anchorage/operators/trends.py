@@ -36,6 +36,27 @@ def daily_trend_requests(phrases: DataFrame, requests: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("requests"), F.count(F.lit(1)).alias("distinct_request_ids")))
 
 
+def trend_novelty(phrases: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per trend and request day: requesters, those reaching the trend for the first time, and their share.
+
+    A user reaches a trend on a day when one of their request rows of that
+    day has the text of one of its phrases.  Copies collapse in the partial
+    aggregate on ``(text, day, user)``; each ``(trend, user)`` then carries
+    its set of days (bounded by the calendar, not by the rows), so a very
+    active user or a very popular trend costs no more than others.
+    """
+    reach = (requests.where(F.col("text").isNotNull() & F.col("request_date").isNotNull())
+             .select("text", F.to_date("request_date").alias("day"), "user_id").distinct())
+    per_user = (reach.join(_distinct_phrases(phrases), "text")
+                .groupBy("trend_id", "user_id")
+                .agg(F.collect_set("day").alias("days"), F.min("day").alias("first_day")))
+    days = per_user.select("trend_id", F.explode("days").alias("day"), "first_day")
+    counted = days.groupBy("trend_id", "day").agg(
+        F.count(F.lit(1)).alias("requesters"),
+        F.count(F.when(F.col("day") == F.col("first_day"), True)).alias("new_requesters"))
+    return counted.withColumn("novelty", F.col("new_requesters") / F.col("requesters"))
+
+
 def trend_region_reach(phrases: DataFrame, requests: DataFrame, user_regions: DataFrame) -> DataFrame:
     """Per trend and region: distinct users and distinct requests; repeats do not inflate either."""
     rid_text = requests.where(F.col("text").isNotNull()).select("request_id", "text").distinct()

@@ -100,6 +100,12 @@ def daily_trend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.daily_trend_requests(t.phrases, t.requests)
 
 
+def trend_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trend and day, the share of requesters who never reached the trend before."""
+    t = _t(spark, data_dir)
+    return trends.trend_novelty(t.phrases, t.requests)
+
+
 def trend_region_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users and requests per trend and region."""
     t = _t(spark, data_dir)

@@ -74,6 +74,7 @@ REPORTS: dict[str, Report] = {
     "format_dates": A.format_dates,
     "daily_trend_requests": A.daily_trend_requests,
     "trend_region_reach": A.trend_region_reach,
+    "trend_novelty": A.trend_novelty,
     "unmatched_search_texts": A.unmatched_search_texts,
     "approx_trend_reach": A.approx_trend_reach,
     "approx_top_texts": A.approx_top_texts,

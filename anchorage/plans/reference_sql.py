@@ -342,6 +342,19 @@ JOIN user_regions l ON r.user_id = l.user_id
 GROUP BY ALL
 """
 
+TREND_NOVELTY_SQL = """
+WITH reach AS (
+  SELECT DISTINCT p.trend_id, CAST(r.request_date AS DATE) AS day, r.user_id
+  FROM trend_phrases p JOIN search_requests r ON p.text = r.text
+  WHERE r.request_date IS NOT NULL),
+firsts AS (SELECT trend_id, user_id, min(day) AS first_day FROM reach GROUP BY ALL)
+SELECT r.trend_id, r.day, count(*) AS requesters,
+       count(*) FILTER (WHERE r.day = f.first_day) AS new_requesters,
+       count(*) FILTER (WHERE r.day = f.first_day) / count(*) AS novelty
+FROM reach r JOIN firsts f USING (trend_id, user_id)
+GROUP BY ALL
+"""
+
 UNMATCHED_TEXTS_SQL = """
 SELECT text, count(*) AS requests, count(DISTINCT user_id) AS users
 FROM search_requests r
@@ -421,6 +434,7 @@ REFERENCE_SQL: dict[str, str] = {
     "daily_trend_requests": DAILY_TREND_PAIRS_SQL,
     "streaming_hourly_trend_requests": HOURLY_TREND_PAIRS_SQL,
     "trend_region_reach": TREND_REGION_REACH_SQL,
+    "trend_novelty": TREND_NOVELTY_SQL,
     "unmatched_search_texts": UNMATCHED_TEXTS_SQL,
     "approx_top_texts": HEAVY_TEXTS_SQL,
     "related_trends": RELATED_TRENDS_SQL,
