@@ -10,7 +10,7 @@ from compare import duck
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from anchorage.operators import graph_algos, learning
+from anchorage.operators import graph_algos, learning, trends
 from anchorage.plans import analysis_reports as A
 from anchorage.plans.reference_sql import TREND_FACTS_SQL
 
@@ -148,3 +148,27 @@ def test_tiled_cooccurrence_equals_brute_force(spark):
     for block_items in (2, 3, 100):
         got = graph_algos.cooccurrence_counts(pairs, block_items=block_items, block_users=2)
         assert {(r.item_a, r.item_b): r.shared for r in got.collect()} == dict(expected), block_items
+
+
+def test_novelty_equals_brute_force(spark):
+    # Trend 1 has two phrases and a repeated phrase row; trend 2 shares "b" with it.
+    phrases = spark.createDataFrame([(1, "a"), (1, "b"), (1, "b"), (2, "b"), (3, None)],
+                                    "trend_id bigint, text string")
+    day = dt.datetime(2024, 12, 1, 9)
+    later = dt.datetime(2024, 12, 3, 23, 59)
+    # Repeats on one day, a null date, a null text, one user on two days, an unmatched text.
+    rows = [(1, 10, "a", day), (1, 10, "a", day), (1, 11, "b", day), (1, 12, "a", later),
+            (2, 13, "b", later), (3, 14, "b", None), (4, 15, None, day), (5, 16, "z", day)]
+    requests = spark.createDataFrame(rows, "user_id bigint, request_id bigint, text string, request_date timestamp")
+    links = {(1, "a"), (1, "b"), (2, "b")}
+    reached = {(t, r[3].date(), r[0]) for r in rows for (t, x) in links if r[2] == x and r[3] is not None}
+    first = {}
+    for t, d, u in reached:
+        first[(t, u)] = min(d, first.get((t, u), d))
+    expected = {}
+    for t, d, u in reached:
+        n, new = expected.get((t, d), (0, 0))
+        expected[(t, d)] = (n + 1, new + (first[(t, u)] == d))
+    got = {(r.trend_id, r.day): (r.requesters, r.new_requesters, r.novelty)
+           for r in trends.trend_novelty(phrases, requests).collect()}
+    assert got == {k: (n, new, new / n) for k, (n, new) in expected.items()}
