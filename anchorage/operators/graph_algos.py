@@ -17,28 +17,49 @@ from pyspark.sql import functions as F
 from anchorage.session import cut_lineage
 
 
-def connected_components(vertices: DataFrame, links: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """``(vertex, component)`` with the component named by its smallest vertex.
 
     ``vertices`` has a ``vertex`` column; ``links`` pairs each vertex with a
-    ``via`` value (two vertices sharing a ``via`` are linked).  Labels spread
-    by alternating minimum steps: every ``via`` takes the smallest label of
-    its vertices, every vertex the smallest label of its ``via`` values, until
-    no label changes.  The number of rounds is bounded by the longest chain.
+    ``via`` value (two vertices sharing a ``via`` are linked).  Every ``via``
+    becomes a star around its smallest vertex, so a popular one adds as many
+    edges as it has vertices, not as many as it has pairs.
     """
     links = links.select("vertex", "via").distinct()
-    labels = cut_lineage(vertices.select("vertex").distinct().withColumn("component", F.col("vertex")))
-    for _ in range(max_iterations):
-        via_label = links.join(labels, "vertex").groupBy("via").agg(F.min("component").alias("c"))
-        offered = links.join(via_label, "via").groupBy("vertex").agg(F.min("c").alias("c"))
-        new = (labels.join(offered, "vertex", "left")
-               .select("vertex", F.least("component", F.coalesce("c", "component")).alias("component"),
-                       (F.col("c") < F.col("component")).alias("_changed")))
-        new = cut_lineage(new)
-        if new.where(F.col("_changed")).isEmpty():
-            return new.drop("_changed")
-        labels = new.drop("_changed")
-    raise RuntimeError(f"components did not settle within {max_iterations} rounds")
+    hubs = links.groupBy("via").agg(F.min("vertex").alias("hub"))
+    labels = component_labels(links.join(hubs, "via").select(F.col("vertex").alias("a"), F.col("hub").alias("b")))
+    return (vertices.select("vertex").distinct().join(labels, "vertex", "left")
+            .select("vertex", F.coalesce("component", "vertex").alias("component")))
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(vertex, component)`` for every vertex of the undirected ``edges (a, b)`` but the smallest of each component.
+
+    Alternates two steps until nothing changes: every vertex links its larger
+    neighbours to its smallest neighbour, then its smaller neighbours and
+    itself.  Each component shrinks to a star around its smallest vertex; the
+    number of rounds grows with the logarithm of the longest chain.
+    """
+    def smallest(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("u").agg(F.min("v").alias("low"))
+
+    def state(pairs: DataFrame) -> tuple[DataFrame, tuple]:
+        pairs = cut_lineage(pairs)
+        return pairs, tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+    pairs, mark = state(edges.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+                        .distinct())
+    while True:
+        both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = (both.join(smallest(both), "u").where("v > u")
+                 .select(F.col("v").alias("u"), F.least("low", "u").alias("v")).distinct())
+        near = large.join(smallest(large), "u")
+        small = near.select("u", F.col("low").alias("v")).unionByName(
+            near.where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v")))
+        pairs, new_mark = state(small.distinct())
+        if new_mark == mark:
+            return pairs.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
+        mark = new_mark
 
 
 def bipartite_pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

@@ -29,14 +29,20 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/anchorage/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and return a DataFrame over it.
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once below the shared folder and return a DataFrame over the written table.
 
-    Used by iterative operators so a long chain of joins does not grow the
-    plan, and so a lost executor recomputes from the saved state rather than
-    from the first iteration.
+    The result has no lineage: whatever reads it later, also after an executor
+    was lost, starts from files every executor can reach.
     """
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Save the state of one iteration, so that a chain of joins does not grow the plan."""
+    return saved(df, "state")
 
 
 # Target size of one shuffle partition after adaptive coalescing.
