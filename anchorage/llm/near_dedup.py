@@ -222,7 +222,8 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80,
                                             F.count("*").alias("size"))
              .where("low != high and size > 2").select("bucket"))
     more = _links_within_buckets(labelled.join(apart, "bucket", "left_semi"), sets, percent, block_shingles)
-    components = component_labels(links.unionByName(more)).select(
+    stars = joined.select(F.col("doc_id").alias("a"), F.col("component").alias("b"))
+    components = component_labels(stars.unionByName(more)).select(
         F.col("vertex").alias("first_id"), F.col("component"))
 
     named = alike.join(components, "first_id", "left").select(

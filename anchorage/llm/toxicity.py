@@ -75,13 +75,12 @@ class StemAutomaton:
         return self._moves[key]
 
     def match(self, word: str) -> tuple[str, int] | None:
-        """``(stem, edits)`` of the best match at the start of ``word``: an exact one before a misspelt one."""
+        """``(stem, edits)`` of the stem that ``word`` starts with, or else of one it spells with a single edit."""
         state, near = self._start, None
         for letter in word:
-            state, exact, misspelt = self._move(state, letter)
+            state, exact, near = self._move(state, letter)
             if exact:
                 return exact, 0
-            near = near or misspelt
             if not state:
                 break
         return (near, 1) if near else None
@@ -198,15 +197,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, per_class: int = 5_000,
     """Learn from the texts of ``docs`` and the ``toxic`` marks (0 or 1) of ``labels``, joined on ``doc_id``.
 
     About ``per_class`` documents of each class are drawn, which bounds the
-    model.  Rows without a mark or a text are left out; without both classes
-    every document scores below one half.
+    model; the coefficients are fitted on a third of them that the lexicon was
+    not learned from.  Rows without a mark or a text are left out; without both
+    classes every document scores below one half.
     """
     marks = labels.select("doc_id", "toxic").where(F.col("toxic").isin(0, 1))
     chosen = _sample(marks, per_class).withColumnRenamed("doc_id", "marked_id")
     sample = saved(docs.select("doc_id", "text").where(F.col("text").isNotNull())
                    .join(F.broadcast(chosen), F.col("doc_id") == F.col("marked_id"))
-                   .select("text", F.col("toxic").cast("int").alias("toxic")), "toxicity-sample")
-    stems = _learn_stems(sample, min_documents, min_ratio)
+                   .select("text", F.col("toxic").cast("int").alias("toxic"),
+                           (F.pmod(F.xxhash64("text"), F.lit(3)) == 0).alias("fitted")), "toxicity-sample")
+    lexicon_part = sample.where("not fitted")
+    stems = _learn_stems(lexicon_part, min_documents, min_ratio)
     automaton = StemAutomaton(stems)
 
     def lookalike_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +217,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, per_class: int = 5_000,
             near = [w for w in words if (found := automaton.match(w)) and found[1]]
             yield pa.RecordBatch.from_arrays([pa.array(near, pa.string())], ["word"])
 
-    lookalikes = frozenset(r["word"] for r in sample.where("toxic = 0").select("text")
+    lookalikes = frozenset(r["word"] for r in lexicon_part.where("toxic = 0").select("text")
                            .mapInArrow(lookalike_words, "word string").distinct().collect())
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,7 +227,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, per_class: int = 5_000,
                 [pa.array([reader.of(t.as_py()).tolist() for t in batch.column(0)], pa.list_(pa.float64())),
                  batch.column(1)], ["x", "toxic"])
 
-    rows = sample.mapInArrow(features, "x array<double>, toxic int").collect()
+    rows = sample.where("fitted").select("text", "toxic").mapInArrow(features, "x array<double>, toxic int").collect()
     marks_seen = np.array([r["toxic"] for r in rows])
     if len(set(marks_seen.tolist())) < 2:
         return ToxicityModel({}, frozenset(), np.array([-5.0, 0, 0, 0, 0, 0]))
