@@ -7,11 +7,22 @@ worker and then looked up.  Texts with runs of white space are encoded whole.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import struct
 from collections.abc import Iterable, Iterator
 
 _SPACE_RUN = re.compile(r" (?:\s|\Z)")
+# The splitting rule of byte-level vocabularies.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _token_bytes() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for: visible bytes for themselves."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
 def vocabulary_text(name: str, folder: str | None = None) -> str:
@@ -23,21 +34,36 @@ def vocabulary_text(name: str, folder: str | None = None) -> str:
 class ByteTokens:
     """Encodes texts to token ids, given as little-endian unsigned 32-bit integers in one bytes object."""
 
-    def __init__(self, vocabulary: str, max_words: int = 400_000) -> None:
+    def __init__(self, vocabulary: str, max_words: int = 800_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        content = json.loads(vocabulary)
+        self._special = [t["content"] for t in content["added_tokens"]]
+        letters = _token_bytes()
+        # Merges come in the order of their tokens' ids, so these serve as ranks.
+        self._quick = tiktoken.Encoding("words", pat_str=_SPLIT, special_tokens={}, mergeable_ranks={
+            bytes(map(letters.__getitem__, t)): i for t, i in content["model"]["vocab"].items()
+            if t not in self._special}).encode_ordinary
         self._max_words = max_words
         self._known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        import numpy as np
+    def _encode_text(self, text: str) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids) if (
+            ids := self._tokenizer.encode(text, add_special_tokens=False).ids) else b""
 
-        return [np.asarray(e.ids, "<u4").tobytes()
-                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode_word(self, word: str) -> bytes:
+        """The ids of one chunk; the quick encoder serves letters that every version of Unicode knows."""
+        if not word:
+            return b""
+        if max(word) > "\u024f":
+            return self._encode_text(word)
+        ids = self._quick(word)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text in turn; null counts as the empty text."""
@@ -45,17 +71,18 @@ class ByteTokens:
             if not text:
                 yield b""
                 continue
-            if _SPACE_RUN.search(text):
-                yield self._encode([text])[0]
+            if _SPACE_RUN.search(text) or any(t in text for t in self._special):
+                yield self._encode_text(text)
                 continue
             first, *words = text.split(" ")
-            new = list(set(words).difference(self._known))
+            new = set(words).difference(self._known)
             if new:
                 if len(self._known) > self._max_words:
                     self._known.clear()
-                    new = list(set(words))
-                self._known.update(zip(new, self._encode([f" {w}" for w in new]), strict=True))
-            yield b"".join([*self._encode([first]), *map(self._known.__getitem__, words)])
+                    new = set(words)
+                for word in new:
+                    self._known[word] = self._encode_word(f" {word}")
+            yield b"".join([self._encode_word(first), *map(self._known.__getitem__, words)])
 
 
 _LOADED: dict[int, ByteTokens] = {}

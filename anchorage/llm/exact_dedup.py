@@ -32,7 +32,7 @@ def exact_duplicates(docs: DataFrame, *, salts: int | None = None, digest_bits:
         "doc_id", content.alias("content"), F.sha2(content, 256).alias("text_sha256"),
         F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int").alias("salt"),
     ).withColumns({"digest": F.substring("text_sha256", 1, digest_bits // 4),
-                   "check": F.struct(F.xxhash64("content"), F.length("content"))})
+                   "check": F.xxhash64("content", F.length("content"))})
 
     # The partial aggregate keeps one row per text and salt in each map task.
     salted = (keyed.groupBy("digest", "salt", "content")
@@ -42,7 +42,7 @@ def exact_duplicates(docs: DataFrame, *, salts: int | None = None, digest_bits:
                     F.first("check").alias("check"))
                .drop("content"))
 
-    # Documents find their group's winner by digest, a second hash, length and salt: no text is moved
+    # Documents find their group's winner by digest, a second hash and salt: no text is moved
     # again, and a large group arrives in as many parts as there are salts.
     members = saved(keyed.drop("content"), "digests")
     routes = members.select("digest", "check", "salt").distinct().join(winners, ["digest", "check"])
