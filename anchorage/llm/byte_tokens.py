@@ -18,7 +18,7 @@ _SPACE_RUN = re.compile(r" (?:\s|\Z)")
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _token_bytes() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The byte that each letter of a byte-level vocabulary stands for: visible bytes for themselves."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in visible]
@@ -44,7 +44,7 @@ class ByteTokens:
         self._tokenizer.no_padding()
         content = json.loads(vocabulary)
         self._special = [t["content"] for t in content["added_tokens"]]
-        letters = _token_bytes()
+        letters = byte_letters()
         # Merges come in the order of their tokens' ids, so these serve as ranks.
         self._quick = tiktoken.Encoding("words", pat_str=_SPLIT, special_tokens={}, mergeable_ranks={
             bytes(map(letters.__getitem__, t)): i for t, i in content["model"]["vocab"].items()

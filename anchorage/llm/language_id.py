@@ -60,7 +60,7 @@ class LanguageScorer:
     """Scores texts with one model; each distinct chunk of text is scored once and then looked up."""
 
     def __init__(self, model: LanguageModel) -> None:
-        self._model = model
+        self.model = model
         # Row 0 stands for chunks without a letter.
         self._row: dict[str, int] = {}
         self._scores = np.zeros((1024, len(model.languages)))
@@ -76,12 +76,12 @@ class LanguageScorer:
             return
         if self._used == len(self._scores):
             self._scores = np.concatenate([self._scores, np.zeros_like(self._scores)])
-        self._scores[self._used] = np.sum([self._word(w) for w in words], axis=0)
+        self._scores[self._used] = sum(map(self._word, words))
         self._row[chunk] = self._used
         self._used += 1
 
     def _word(self, word: str) -> np.ndarray:
-        words, *by_size = self._model.tables
+        words, *by_size = self.model.tables
         if word in words:
             return words[word]
         marked = f" {word} "
@@ -89,8 +89,8 @@ class LanguageScorer:
             table = by_size[size - 1]
             found = [table[g] for i in range(len(marked) - size + 1) if (g := marked[i:i + size]) in table]
             if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self._model.languages))
+                return sum(found) / len(found)
+        return np.zeros(len(self.model.languages))
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its posterior probability; ``und`` and 0 without a letter or a model."""
@@ -98,15 +98,25 @@ class LanguageScorer:
         for chunk in set(chunks).difference(self._row):
             self._add(chunk)
         rows = np.fromiter(map(self._row.__getitem__, chunks), np.int64, len(chunks))
-        if not rows.any() or not self._model.languages:
+        if not rows.any() or not self.model.languages:
             return UNDETERMINED, 0.0
         total = self._scores[rows].sum(axis=0)
         weight = np.exp(total - total.max())
         best = int(np.argmax(total))
-        return self._model.languages[best], float(weight[best] / weight.sum())
+        return self.model.languages[best], float(weight[best] / weight.sum())
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, *, max_words: int = 400_000) -> DataFrame:
+_LOADED: list[LanguageScorer] = []
+
+
+def _worker_scorer(model: LanguageModel, max_words: int) -> LanguageScorer:
+    """The scorer of this Python worker, kept between tasks until it knows ``max_words`` chunks."""
+    if not _LOADED or _LOADED[0].model is not model or len(_LOADED[0]) > max_words:
+        _LOADED[:] = [LanguageScorer(model)]
+    return _LOADED[0]
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel, *, max_words: int = 800_000) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row of ``docs``, judged by its whole text alone.
 
     A null text or one without a letter is ``und`` with score 0.  The model is
@@ -115,10 +125,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, max_words: int
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = LanguageScorer(shared.value)
         for batch in batches:
-            if len(scorer) > max_words:
-                scorer = LanguageScorer(shared.value)
+            scorer = _worker_scorer(shared.value, max_words)
             found = [scorer.predict(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([lang for lang, _ in found], pa.string()),

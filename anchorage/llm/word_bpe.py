@@ -12,25 +12,28 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import struct
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from anchorage.llm.byte_tokens import vocabulary_text
+from anchorage.llm.byte_tokens import byte_letters, vocabulary_text
 
 ENCODED_SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+TEXTS_PER_TRIE = 1000
 _NEVER = 1 << 60
 # White space as the vocabulary's patterns see it: str.split also splits at these four separators.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+# Plain words with at most one mark after them: lower-casing is then all the normalisation there is.
+_PLAIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,]?)")
 _SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 
 
 class WordEncoder:
     """Encodes words as the vocabulary's merges do, given their symbols' order of merging."""
 
-    def __init__(self, vocabulary: dict, max_words: int = 300_000) -> None:
+    def __init__(self, vocabulary: dict, max_words: int = 600_000) -> None:
         model = vocabulary["model"]
         self.ids: dict[str, int] = model["vocab"]
         self._end = model["end_of_word_suffix"]
@@ -39,6 +42,8 @@ class WordEncoder:
         for (a, b), rank in self._rank.items():
             self._parts.setdefault(a + b, (a, b, rank))
         self._longest = max(map(len, self.ids))
+        # Single symbols, and what merges make of them.
+        self._whole = {t for t in self.ids if t in self._parts or len(t.removesuffix(self._end) or t) == 1}
         self._fits: dict[tuple[str, str], bool] = {}
         self._max_words = max_words
         self.known: dict[str, tuple[str, ...]] = {}
@@ -95,20 +100,17 @@ class WordEncoder:
             walk.extend((s, child, depth + 1) for s, child in node.items() if s)
 
     def _last_token(self, path: list[str], last: list[tuple[str, int]]) -> tuple[str, int]:
-        token = ""
-        for size in range(1, len(path) + 1):
+        token, whole, fits = "", self._whole, self._fits
+        for size in range(1, min(len(path), self._longest) + 1):
             token = path[-size] + token
-            if len(token) > self._longest:
-                break
-            if token in self.ids and self._whole(token) and (
-                    size == len(path) or self.neighbours(last[-size][0], token)):
-                return token, size
+            if token in whole:
+                if size == len(path):
+                    return token, size
+                pair = last[-size][0], token
+                if fits[pair] if pair in fits else self.neighbours(*pair):
+                    return token, size
         raise ValueError(f"no token of the vocabulary ends {''.join(path)!r}")
 
-    def _whole(self, token: str) -> bool:
-        """Whether ``token`` is a single symbol or the result of a merge."""
-        return token in self._parts or len(token.removesuffix(self._end) or token) == 1
-
 
 class TextCodec:
     """Splits, encodes and decodes texts with one vocabulary; keeps its word encodings between texts."""
@@ -122,15 +124,25 @@ class TextCodec:
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._special = {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
         self._encoder = WordEncoder(vocabulary)
+        self._letters = {byte: letter for letter, byte in byte_letters().items()}
         self._chunks: dict[str, tuple[bytes, str, int]] = {}
 
+    def _words(self, chunk: str) -> list[str]:
+        plain = _PLAIN.fullmatch(chunk)
+        if plain is None:
+            return [word for word, _ in self._split(self._normalise(chunk))]
+        word = plain[1].lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self._letters)
+        return [word, plain[2]] if plain[2] else [word]
+
     def _encode_chunks(self, chunks: set[str]) -> None:
         """Ids, decoded text and token count of each chunk; a chunk is free of white space."""
-        split = {c: [w for w, _ in self._split(self._normalise(c))] for c in chunks}
+        split = {c: self._words(c) for c in chunks}
         self._encoder.learn({w for words in split.values() for w in words})
         for chunk, words in split.items():
             tokens = [t for w in words for t in self._encoder.known[w]]
-            ids = np.array([self._encoder.ids[t] for t in tokens], "<u4").tobytes()
+            ids = struct.pack(f"<{len(tokens)}I", *map(self._encoder.ids.__getitem__, tokens))
             self._chunks[chunk] = ids, " ".join(tokens), len(tokens)
 
     def _pieces(self, text: str) -> Iterator[str]:
@@ -144,24 +156,29 @@ class TextCodec:
             yield from (text[:at], special)
             text = text[at + len(special):]
 
-    def encode(self, text: str | None) -> tuple[bytes, str, int]:
-        """The ids of ``text`` (little-endian unsigned 32-bit), the text they decode to, and their number."""
-        out = []
-        for piece in self._pieces(text or ""):
-            if piece in self._special:
-                out.append((np.array([self._special[piece]], "<u4").tobytes(), piece, 1))
-                continue
-            chunks = [c for c in _SPACES.split(piece) if c] if _SEPARATORS.search(piece) else piece.split()
-            new = set(chunks).difference(self._chunks)
-            if new:
-                if len(self._chunks) > 400_000:
-                    self._chunks.clear()
-                    new = set(chunks)
-                self._encode_chunks(new)
-            out.extend(map(self._chunks.__getitem__, chunks))
-        # Without a decoder in the vocabulary, decoding joins the tokens with spaces.
-        return (b"".join([ids for ids, _, _ in out]), " ".join([t for _, t, n in out if n]),
-                sum(n for _, _, n in out))
+    def encode(self, texts: list[str | None]) -> Iterator[tuple[bytes, str, int]]:
+        """For each text its ids (little-endian unsigned 32-bit), the text they decode to, and their number."""
+        split = [[(piece, None if piece in self._special else self._chunks_of(piece))
+                  for piece in self._pieces(text or "")] for text in texts]
+        new = {c for pieces in split for _, chunks in pieces for c in set(chunks or ()).difference(self._chunks)}
+        if len(self._chunks) + len(new) > 800_000:
+            self._chunks.clear()
+            new = {c for pieces in split for _, chunks in pieces for c in chunks or ()}
+        self._encode_chunks(new)
+        for pieces in split:
+            out = []
+            for piece, chunks in pieces:
+                if chunks is None:
+                    out.append((struct.pack("<I", self._special[piece]), piece, 1))
+                else:
+                    out.extend(map(self._chunks.__getitem__, chunks))
+            # Without a decoder in the vocabulary, decoding joins the tokens with spaces.
+            yield (b"".join([ids for ids, _, _ in out]), " ".join([t for _, t, n in out if n]),
+                   sum([n for _, _, n in out]))
+
+    @staticmethod
+    def _chunks_of(piece: str) -> list[str]:
+        return [c for c in _SPACES.split(piece) if c] if _SEPARATORS.search(piece) else piece.split()
 
 
 _LOADED: dict[int, TextCodec] = {}
@@ -188,11 +205,11 @@ def encode_words(docs: DataFrame, *, vocabulary: str | None = None) -> DataFrame
         codec = worker_codec(vocabulary)
         for batch in batches:
             counts, ids_digests, text_digests = [], [], []
-            for text in batch.column(1):
-                ids, decoded, n = codec.encode(text.as_py())
-                counts.append(n)
-                ids_digests.append(hashlib.sha256(ids).hexdigest())
-                text_digests.append(hashlib.sha256(decoded.encode()).hexdigest())
+            for start in range(0, batch.num_rows, TEXTS_PER_TRIE):
+                for ids, decoded, n in codec.encode(batch.column(1).slice(start, TEXTS_PER_TRIE).to_pylist()):
+                    counts.append(n)
+                    ids_digests.append(hashlib.sha256(ids).hexdigest())
+                    text_digests.append(hashlib.sha256(decoded.encode()).hexdigest())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()),
                  pa.array(text_digests, pa.string())],
