@@ -5,25 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a join side may have to be sent whole to every task.
-# The dimension tables this library broadcasts (trend phrases, trend and region
-# names) have a few thousand rows; anything above the bound is joined by shuffle.
+# Bounds of a join side that is sent whole to every task.  The dimension tables
+# this library broadcasts (trend phrases, trend and region names) have a few
+# thousand rows; anything above either bound is joined by shuffle.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-_checked: dict[tuple[int, int], bool] = {}
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after measuring that it is within ``max_rows`` and ``max_bytes``.
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it is within ``max_rows``.
-
-    Beyond the bound the DataFrame is returned unmarked and the planner uses a
-    shuffle join (with adaptive execution splitting skewed keys).  The count
-    stops after ``max_rows + 1`` rows, so a large input is never fully scanned,
-    and its answer is remembered for the same plan, so a table used by several
-    joins is counted once.
+    Otherwise the DataFrame is returned unmarked and the planner uses a shuffle
+    join (with adaptive execution splitting skewed keys).  The measurement
+    stops after ``max_rows + 1`` rows, and is made anew each time, since the
+    table behind a plan may have grown.
     """
-    key = (df.semanticHash(), max_rows)
-    if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _checked[key] else df
+    width = sum((F.coalesce(F.octet_length(F.col(name)), F.lit(0)) if kind == "string" else F.lit(8)
+                 for name, kind in df.dtypes), F.lit(8))
+    rows, size = df.limit(max_rows + 1).agg(F.count("*"), F.sum(width)).first()
+    return F.broadcast(df) if rows <= max_rows and (size or 0) <= max_bytes else df

@@ -85,17 +85,20 @@ def dictionary_labels(users: DataFrame) -> DataFrame:
 
 
 def forecast_daily(daily: DataFrame, key: str, last_day: dt.date, horizon: int = 7,
-                   history: int = 28) -> DataFrame:
+                   history: int = 28, complete_until: dt.date | None = None) -> DataFrame:
     """Forecast ``count`` per ``key`` for the ``horizon`` days after ``last_day``.
 
     ``daily`` has ``key``, ``day`` and ``count``; days without a row count
-    zero.  Over the last ``history`` days, each series gets a least-squares
+    zero.  ``complete_until`` (default ``last_day``) is the last day whose
+    counts are in; later ones are not read as falling demand.  Over the
+    ``history`` days up to it, each series gets a least-squares
     line and a day-of-week factor (mean of that weekday over the overall
     mean); the forecast is the line's value times the factor, never negative.
     """
-    first_day = last_day - dt.timedelta(days=history - 1)
+    complete_until = complete_until or last_day
+    first_day = complete_until - dt.timedelta(days=history - 1)
     keys = daily.select(key).distinct()
-    calendar = keys.select(key, F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day"))
+    calendar = keys.select(key, F.explode(F.sequence(F.lit(first_day), F.lit(complete_until))).alias("day"))
     filled = (calendar.join(daily.select(key, "day", "count"), [key, "day"], "left")
               .select(key, "day", F.coalesce("count", F.lit(0)).cast("double").alias("y"),
                       F.datediff("day", F.lit(first_day)).cast("double").alias("x"),

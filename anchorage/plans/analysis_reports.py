@@ -198,5 +198,6 @@ def forecast_trend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = trends.daily_trend_requests(t.phrases, t.requests).select(
         "trend_id", "day", F.col("requests").alias("count"))
     last = t.requests.agg(F.max("snapshot_date")).first()[0] or LAST_SNAPSHOT
-    return learning.forecast_daily(daily, "trend_id", last).select(
+    # Requests reach the snapshot of the next day, so the last day is still to come in.
+    return learning.forecast_daily(daily, "trend_id", last, complete_until=last - dt.timedelta(days=1)).select(
         "trend_id", "day", F.col("forecast").alias("forecast_requests"))

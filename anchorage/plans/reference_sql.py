@@ -17,28 +17,34 @@ SELECT p.trend_id, r.request_id
 FROM trend_phrases p JOIN search_requests r ON p.text = r.text
 """
 
+# Each person's regions and codes; a person described by several rows counts as often.
+_RESIDENTS_SQL = """
+SELECT user_id, region_id, birthdate, gender
+FROM user_regions INNER JOIN site_users USING (user_id)
+"""
+
 TREND_FACTS_SQL = f"""
-WITH contains AS ({PHRASE_REQUEST_PAIRS_SQL})
-SELECT tn.trend_id, tn.name AS trend_name, rq.request_id, rq.user_id, ub.birthdate,
-       l.region_id, rn.name AS region
-FROM search_trends tn
-JOIN contains c ON tn.trend_id = c.trend_id
-JOIN search_requests rq ON c.request_id = rq.request_id
-JOIN site_users ub ON rq.user_id = ub.user_id
-JOIN site_users ug ON rq.user_id = ug.user_id
-JOIN user_regions l ON rq.user_id = l.user_id
-JOIN geo_regions rn ON l.region_id = rn.region_id
+WITH residents AS ({_RESIDENTS_SQL}),
+     described AS (SELECT * FROM residents INNER JOIN (SELECT user_id FROM site_users) USING (user_id)),
+     matches AS ({PHRASE_REQUEST_PAIRS_SQL})
+SELECT trend_id, trend.name AS trend_name, request_id, user_id, birthdate, region_id, region.name AS region
+FROM (SELECT request_id, user_id FROM search_requests)
+INNER JOIN described USING (user_id)
+INNER JOIN geo_regions AS region USING (region_id)
+INNER JOIN matches USING (request_id)
+INNER JOIN search_trends AS trend USING (trend_id)
 """
 
 REQUEST_FACTS_SQL = f"""
-WITH contains AS ({PHRASE_REQUEST_PAIRS_SQL})
-SELECT c.trend_id, c.request_id, rt.text, r.user_id, {_GENDER_ID.format(c="ug.gender")} AS gender_id,
-       l.region_id
-FROM contains c
-JOIN search_requests rt ON c.request_id = rt.request_id
-JOIN search_requests r ON c.request_id = r.request_id
-JOIN site_users ug ON r.user_id = ug.user_id
-JOIN user_regions l ON r.user_id = l.user_id
+WITH residents AS ({_RESIDENTS_SQL}),
+     matches AS ({PHRASE_REQUEST_PAIRS_SQL}),
+     asked AS (SELECT request_id, user_id FROM search_requests),
+     worded AS (SELECT request_id, text FROM search_requests)
+SELECT trend_id, request_id, text, user_id, {_GENDER_ID.format(c="gender")} AS gender_id, region_id
+FROM asked
+INNER JOIN residents USING (user_id)
+INNER JOIN worded USING (request_id)
+INNER JOIN matches USING (request_id)
 """
 
 TRENDS_SUMMARY_SQL = f"""

@@ -25,8 +25,6 @@ TRENDS_SUMMARY_SQL_FILE = SQL_DIR / "trends_summary.sql"
 SUMMARY_NAMES = ("trend_id", "trend_name", "request_count", "min_age", "avg_age", "max_age",
                  "region_id", "region")
 
-SNAPSHOT_DAYS = (dt.date(2024, 11, 16), dt.date(2024, 12, 15))
-
 
 def _warehouse(spark: SparkSession, name: str) -> Warehouse:
     return Warehouse(spark, run_dir(spark, name))
@@ -119,8 +117,7 @@ def load_snapshot_days(spark: SparkSession, data_dir: str, rerun: dt.date = dt.d
     for name in TABLE_ORDER:
         if name in base:
             wh.write(name, base[name])
-    first, last = SNAPSHOT_DAYS
-    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    days = sorted(r[0] for r in tables.requests.select("snapshot_date").distinct().collect())
     if rerun in days:
         days.insert(days.index(rerun) + 1, rerun)
     for day in days:

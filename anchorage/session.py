@@ -60,7 +60,7 @@ def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
     splits skewed join partitions.  Scans read up to 256 MiB per split.
     """
     wanted = -(-input_bytes * SHUFFLE_EXPANSION // PARTITION_BYTES)
-    partitions = max(2 * cores, min(wanted, 100_000))
+    partitions = max(2 * cores, wanted)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

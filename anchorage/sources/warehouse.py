@@ -99,6 +99,11 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name))
 
+    def write_partition(self, name: str, df: DataFrame, column: str, value: str) -> None:
+        """Replace all rows of one partition by those of ``df``, which may be none."""
+        data = self.conform(name, df, extra=[column]).drop(column)
+        data.write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
+
     def append(self, name: str, df: DataFrame) -> None:
         self.write(name, df, mode="append")
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -12,13 +11,6 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
-DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
-
-
-def data_dir(scale: str) -> str:
-    return str(DATA_ROOT / scale)
-
-
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = (SparkSession.builder.master("local[*]")

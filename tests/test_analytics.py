@@ -7,10 +7,10 @@ from collections import defaultdict
 
 import numpy as np
 from compare import duck
-from conftest import data_dir
+from data_folders import data_dir
 from pyspark.sql import functions as F
 
-from anchorage.operators import graph_algos, learning, trends
+from anchorage.operators import graph_algos, joins, learning, trends
 from anchorage.plans import analysis_reports as A
 from anchorage.plans.reference_sql import TREND_FACTS_SQL
 
@@ -113,6 +113,30 @@ def test_forecast_extends_a_clean_line(spark):
         assert abs(got[day] - expected_line) < 0.15 * expected_line
 
 
+def test_forecast_ignores_a_day_still_to_come_in(spark):
+    last = dt.date(2024, 12, 15)
+    rows = [(1, last - dt.timedelta(days=i), 100 + i % 7) for i in range(1, 29)]
+    daily = spark.createDataFrame(rows, "k bigint, day date, count bigint")
+    with_gap = learning.forecast_daily(daily, "k", last, complete_until=last - dt.timedelta(days=1)).collect()
+    shorter = learning.forecast_daily(daily, "k", last - dt.timedelta(days=1), horizon=8).collect()
+    assert {r.day: round(r.forecast, 6) for r in with_gap}.items() <= {r.day: round(r.forecast, 6) for r in shorter}.items()
+    assert all(r.forecast > 90 for r in with_gap)
+
+
+def test_a_grown_table_is_no_longer_broadcast(spark, scratch):
+    for rows, marked in ((5, True), (1000, False)):
+        spark.range(rows).write.mode("overwrite").parquet(f"{scratch}/t")
+        df = joins.broadcast_if_small(spark.read.parquet(f"{scratch}/t"), max_rows=10)
+        assert ("broadcast" in df._jdf.queryExecution().logical().toString()) == marked
+
+
+def test_long_chains_settle(spark):
+    n = 40
+    links = spark.createDataFrame([(i + j, i) for i in range(n) for j in (0, 1)], "vertex long, via long")
+    found = graph_algos.connected_components(links.select("vertex"), links).collect()
+    assert {r.component for r in found} == {0} and len(found) == n + 1
+
+
 def test_pagerank_matches_power_iteration(spark):
     edges = [("a", 1, 2.0), ("a", 2, 1.0), ("b", 2, 1.0), ("c", 3, 4.0), ("c", 1, 1.0)]
     df = spark.createDataFrame(edges, "user string, item long, weight double")

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 from compare import duck
-from conftest import data_dir
+from data_folders import data_dir
 
 from anchorage.plans import reports as R
 from anchorage.plans.reference_sql import FIRST_SUMMARY_PER_PAIR_SQL, KEYWORD_TOTALS_SQL

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from data_folders import data_dir
 
 from anchorage.session import PARTITION_BYTES, input_bytes, scale_settings
 
@@ -14,7 +14,7 @@ def test_small_input_keeps_a_partition_per_core_pair():
 def test_large_input_gets_partitions_of_the_target_size():
     hundred_tb = 100 * 1024 ** 4
     parts = int(scale_settings(hundred_tb, 8000)["spark.sql.shuffle.partitions"])
-    assert parts == 100_000 or parts * PARTITION_BYTES >= hundred_tb * 4
+    assert parts * PARTITION_BYTES >= hundred_tb * 4
     assert scale_settings(hundred_tb, 8000)["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 
