@@ -61,6 +61,13 @@ class LanguageScorer:
 
     def __init__(self, model: LanguageModel) -> None:
         self.model = model
+        # The rows of all tables below each other, and where each word or n-gram stands; row 0 holds no preference.
+        self._places: list[dict[str, int]] = []
+        first = 1
+        for table in model.tables:
+            self._places.append(dict(zip(table, range(first, first + len(table)))))
+            first += len(table)
+        self._table = np.array([np.zeros(len(model.languages)), *(row for t in model.tables for row in t.values())])
         # Row 0 stands for chunks without a letter.
         self._row: dict[str, int] = {}
         self._scores = np.zeros((1024, len(model.languages)))
@@ -69,36 +76,48 @@ class LanguageScorer:
     def __len__(self) -> int:
         return len(self._row)
 
-    def _add(self, chunk: str) -> None:
-        words = _LETTERS.findall(chunk.lower())
-        if not words:
-            self._row[chunk] = 0
-            return
-        if self._used == len(self._scores):
-            self._scores = np.concatenate([self._scores, np.zeros_like(self._scores)])
-        self._scores[self._used] = sum(map(self._word, words))
-        self._row[chunk] = self._used
-        self._used += 1
-
-    def _word(self, word: str) -> np.ndarray:
-        words, *by_size = self.model.tables
+    def _add(self, chunks: set[str]) -> None:
+        """Score new chunks: the sum over their words of the mean row of what each word was found by."""
+        places, weights, starts = [], [], []
+        for chunk in chunks:
+            words = _LETTERS.findall(chunk.lower())
+            if not words:
+                self._row[chunk] = 0
+                continue
+            self._row[chunk] = self._used + len(starts)
+            starts.append(len(places))
+            for word in words:
+                found = self._found(word)
+                places += found
+                weights += [1 / len(found)] * len(found)
+        if starts:
+            end = self._used + len(starts)
+            while end > len(self._scores):
+                self._scores = np.concatenate([self._scores, np.zeros_like(self._scores)])
+            self._scores[self._used:end] = np.add.reduceat(self._table[places] * np.array(weights)[:, None], starts)
+            self._used = end
+
+    def _found(self, word: str) -> list[int]:
+        """The row of a known word, else those of its longest known n-grams."""
+        words, *by_size = self._places
         if word in words:
-            return words[word]
+            return [words[word]]
         marked = f" {word} "
         for size in range(LONGEST_GRAM, 0, -1):
             table = by_size[size - 1]
             found = [table[g] for i in range(len(marked) - size + 1) if (g := marked[i:i + size]) in table]
             if found:
-                return sum(found) / len(found)
-        return np.zeros(len(self.model.languages))
+                return found
+        return [0]
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its posterior probability; ``und`` and 0 without a letter or a model."""
         chunks = (text or "").split()
-        for chunk in set(chunks).difference(self._row):
-            self._add(chunk)
+        if not self.model.languages:
+            return UNDETERMINED, 0.0
+        self._add(set(chunks).difference(self._row))
         rows = np.fromiter(map(self._row.__getitem__, chunks), np.int64, len(chunks))
-        if not rows.any() or not self.model.languages:
+        if not rows.any():
             return UNDETERMINED, 0.0
         total = self._scores[rows].sum(axis=0)
         weight = np.exp(total - total.max())
