@@ -72,44 +72,49 @@ class WordEncoder:
         return self._fits[pair]
 
     def learn(self, words: set[str]) -> None:
-        """Encode all ``words`` not seen before: insert them into a trie and walk it depth first."""
+        """Encode all ``words`` not seen before, walking their trie depth first.
+
+        Sorted, the words are their trie in depth-first order: a word enters it
+        below the last node that it shares with the word before it.
+        """
         if len(self.known) + len(words) > self._max_words:
             self.known.clear()
-        trie: dict = {}
-        for word in words.difference(self.known):
-            node = trie
-            for symbol in (*word[:-1], word[-1] + self._end):
-                node = node.setdefault(symbol, {})
-            node[""] = word
-        # last[i]: the last token of the encoding of the first i + 1 symbols, and how many symbols it has.
+        # last[i]: the last token of the encoding of the first i + 1 letters, and how many letters it has.
         last: list[tuple[str, int]] = []
-        path: list[str] = []
-        walk = [(symbol, child, 0) for symbol, child in trie.items()]
-        while walk:
-            symbol, node, depth = walk.pop()
-            del path[depth:], last[depth:]
-            path.append(symbol)
-            last.append(self._last_token(path, last))
-            if "" in node:
-                tokens, at = [], depth
-                while at >= 0:
-                    token, size = last[at]
-                    tokens.append(token)
-                    at -= size
-                self.known[node[""]] = tuple(reversed(tokens))
-            walk.extend((s, child, depth + 1) for s, child in node.items() if s)
-
-    def _last_token(self, path: list[str], last: list[tuple[str, int]]) -> tuple[str, int]:
-        token, whole, fits = "", self._whole, self._fits
-        for size in range(1, min(len(path), self._longest) + 1):
-            token = path[-size] + token
+        before = ""
+        for word in sorted(words.difference(self.known)):
+            shared = 0
+            for x, y in zip(before, word):
+                if x != y:
+                    break
+                shared += 1
+            del last[shared:]
+            for end in range(len(last) + 1, len(word)):
+                last.append(self._last_token(word[:end], end, last))
+            # The last letter carries the mark of a word's end and is a leaf of its own.
+            at, tokens = len(word) - 1, []
+            token, size = self._last_token(word + self._end, len(word), last)
+            while True:
+                tokens.append(token)
+                at -= size
+                if at < 0:
+                    break
+                token, size = last[at]
+            self.known[word] = tuple(reversed(tokens))
+            before = word[:-1]
+
+    def _last_token(self, prefix: str, length: int, last: list[tuple[str, int]]) -> tuple[str, int]:
+        """The last token of ``prefix``, whose ``length`` letters may be followed by the end mark."""
+        whole, fits = self._whole, self._fits
+        for start in range(length - 1, max(-1, length - 1 - self._longest), -1):
+            token = prefix[start:]
             if token in whole:
-                if size == len(path):
-                    return token, size
-                pair = last[-size][0], token
+                if start == 0:
+                    return token, length
+                pair = last[start - 1][0], token
                 if fits[pair] if pair in fits else self.neighbours(*pair):
-                    return token, size
-        raise ValueError(f"no token of the vocabulary ends {''.join(path)!r}")
+                    return token, length - start
+        raise ValueError(f"no token of the vocabulary ends {prefix!r}")
 
 
 class TextCodec:
@@ -125,7 +130,8 @@ class TextCodec:
         self._special = {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
         self._encoder = WordEncoder(vocabulary)
         self._letters = {byte: letter for letter, byte in byte_letters().items()}
-        self._chunks: dict[str, tuple[bytes, str, int]] = {}
+        self._ids: dict[str, bytes] = {}
+        self._decoded: dict[str, str] = {}
 
     def _words(self, chunk: str) -> list[str]:
         plain = _PLAIN.fullmatch(chunk)
@@ -137,13 +143,13 @@ class TextCodec:
         return [word, plain[2]] if plain[2] else [word]
 
     def _encode_chunks(self, chunks: set[str]) -> None:
-        """Ids, decoded text and token count of each chunk; a chunk is free of white space."""
+        """Keep the ids and the decoded text of each chunk; a chunk is free of white space."""
         split = {c: self._words(c) for c in chunks}
         self._encoder.learn({w for words in split.values() for w in words})
         for chunk, words in split.items():
             tokens = [t for w in words for t in self._encoder.known[w]]
-            ids = struct.pack(f"<{len(tokens)}I", *map(self._encoder.ids.__getitem__, tokens))
-            self._chunks[chunk] = ids, " ".join(tokens), len(tokens)
+            self._ids[chunk] = struct.pack(f"<{len(tokens)}I", *map(self._encoder.ids.__getitem__, tokens))
+            self._decoded[chunk] = " ".join(tokens)
 
     def _pieces(self, text: str) -> Iterator[str]:
         """The text between special tokens, and these themselves."""
@@ -160,21 +166,25 @@ class TextCodec:
         """For each text its ids (little-endian unsigned 32-bit), the text they decode to, and their number."""
         split = [[(piece, None if piece in self._special else self._chunks_of(piece))
                   for piece in self._pieces(text or "")] for text in texts]
-        new = {c for pieces in split for _, chunks in pieces for c in set(chunks or ()).difference(self._chunks)}
-        if len(self._chunks) + len(new) > 800_000:
-            self._chunks.clear()
-            new = {c for pieces in split for _, chunks in pieces for c in chunks or ()}
+        seen = {c for pieces in split for _, chunks in pieces for c in chunks or ()}
+        new = seen.difference(self._ids)
+        if len(self._ids) + len(new) > 800_000:
+            self._ids.clear()
+            self._decoded.clear()
+            new = seen
         self._encode_chunks(new)
         for pieces in split:
-            out = []
+            ids, decoded = [], []
             for piece, chunks in pieces:
                 if chunks is None:
-                    out.append((struct.pack("<I", self._special[piece]), piece, 1))
+                    ids.append(struct.pack("<I", self._special[piece]))
+                    decoded.append(piece)
                 else:
-                    out.extend(map(self._chunks.__getitem__, chunks))
+                    ids.extend(map(self._ids.__getitem__, chunks))
+                    decoded.extend(map(self._decoded.__getitem__, chunks))
+            packed = b"".join(ids)
             # Without a decoder in the vocabulary, decoding joins the tokens with spaces.
-            yield (b"".join([ids for ids, _, _ in out]), " ".join([t for _, t, n in out if n]),
-                   sum([n for _, _, n in out]))
+            yield packed, " ".join(filter(None, decoded)), len(packed) // 4
 
     @staticmethod
     def _chunks_of(piece: str) -> list[str]:
