@@ -57,31 +57,36 @@ def resolve_contains(phrases: DataFrame, request_text: DataFrame, trend_col: str
 # raw fact rows
 
 
+def _requests_with_users(t: Tables, users: DataFrame) -> DataFrame:
+    """``Requested`` joined once to a user side that is complete already.
+
+    The join comes before requests are expanded to trends, and the next join
+    shuffles by request anyway, so Spark is free to split a very active user.
+    """
+    return t["Requested"].select("request_id", "user_id").join(users, "user_id")
+
+
 def trend_facts(t: Tables) -> DataFrame:
     """Rows of the seven-table join behind the trends summary."""
     tn = t["Trend_Name"].select("trend_id", F.col("name").alias("trend_name"))
     rn = t["Region_Name"].select("region_id", F.col("name").alias("region"))
-    facts = (
-        t["Contains"].select("trend_id", "request_id")
-        .join(t["Requested"].select("request_id", "user_id"), "request_id")
-        .join(t["User_Birthdate"].select("user_id", "birthdate"), "user_id")
-        .join(t["User_Gender"].select("user_id"), "user_id")
-        .join(t["Lives"].select("user_id", "region_id"), "user_id")
-        .join(broadcast_if_small(rn), "region_id")
-        .join(broadcast_if_small(tn), "trend_id")
-    )
+    users = (t["User_Birthdate"].select("user_id", "birthdate")
+             .join(t["User_Gender"].select("user_id"), "user_id")
+             .join(t["Lives"].select("user_id", "region_id"), "user_id")
+             .join(broadcast_if_small(rn), "region_id"))
+    facts = (_requests_with_users(t, users)
+             .join(t["Contains"].select("trend_id", "request_id"), "request_id")
+             .join(broadcast_if_small(tn), "trend_id"))
     return facts.select("trend_id", "trend_name", "request_id", "user_id", "birthdate", "region_id", "region")
 
 
 def request_facts(t: Tables) -> DataFrame:
     """Rows of the five-table join behind the text counts."""
-    facts = (
-        t["Contains"].select("trend_id", "request_id")
-        .join(t["Request_Text"].select("request_id", "text"), "request_id")
-        .join(t["Requested"].select("request_id", "user_id"), "request_id")
-        .join(t["User_Gender"].select("user_id", "gender_id"), "user_id")
-        .join(t["Lives"].select("user_id", "region_id"), "user_id")
-    )
+    users = (t["User_Gender"].select("user_id", "gender_id")
+             .join(t["Lives"].select("user_id", "region_id"), "user_id"))
+    facts = (_requests_with_users(t, users)
+             .join(t["Request_Text"].select("request_id", "text"), "request_id")
+             .join(t["Contains"].select("trend_id", "request_id"), "request_id"))
     return facts.select("trend_id", "request_id", "text", "user_id", "gender_id", "region_id")
 
 
