@@ -35,31 +35,32 @@ def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
 def component_labels(edges: DataFrame) -> DataFrame:
     """``(vertex, component)`` for every vertex of the undirected ``edges (a, b)`` but the smallest of each component.
 
-    Alternates two steps until nothing changes: every vertex links its larger
-    neighbours to its smallest neighbour, then its smaller neighbours and
-    itself.  Each component shrinks to a star around its smallest vertex; the
-    number of rounds grows with the logarithm of the longest chain.
+    Alternates two steps until only stars are left: every vertex links its
+    larger neighbours to its smallest neighbour, then its smaller neighbours
+    and itself.  Each component shrinks to a star around its smallest vertex;
+    the number of rounds grows with the logarithm of the longest chain.
     """
     def smallest(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("u").agg(F.min("v").alias("low"))
 
-    def state(pairs: DataFrame) -> tuple[DataFrame, tuple]:
-        pairs = cut_lineage(pairs)
-        return pairs, tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+    def only_stars(pairs: DataFrame) -> bool:
+        """Whether every vertex is either a centre or linked to a single smaller one."""
+        ends = (pairs.select(F.col("u").alias("vertex"), F.lit(1).alias("below"), F.lit(0).alias("above"))
+                .unionByName(pairs.select(F.col("v").alias("vertex"), F.lit(0).alias("below"), F.lit(1).alias("above")))
+                .groupBy("vertex").agg(F.sum("below").alias("below"), F.max("above").alias("above")))
+        return not ends.agg(F.max(F.col("below") + F.col("above") > 1)).first()[0]
 
-    pairs, mark = state(edges.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    pairs = cut_lineage(edges.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                         .distinct())
-    while True:
+    while not only_stars(pairs):
         both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = (both.join(smallest(both), "u").where("v > u")
                  .select(F.col("v").alias("u"), F.least("low", "u").alias("v")).distinct())
         near = large.join(smallest(large), "u")
         small = near.select("u", F.col("low").alias("v")).unionByName(
             near.where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v")))
-        pairs, new_mark = state(small.distinct())
-        if new_mark == mark:
-            return pairs.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
-        mark = new_mark
+        pairs = cut_lineage(small.distinct())
+    return pairs.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
 
 
 def bipartite_pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
