@@ -136,9 +136,9 @@ def _links_to_hubs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             .select("a", "b", "left", "right").mapInArrow(confirm, "a long, b long"))
 
 
-def links_between(ids: np.ndarray, components: np.ndarray, sets: list[np.ndarray], sides: np.ndarray,
+def links_between(components: np.ndarray, sets: list[np.ndarray], sides: np.ndarray,
                   percent: int) -> list[tuple[int, int]]:
-    """Links that join documents of different components, enough to join all that are similar.
+    """Pairs of components that hold similar documents, enough to join all such components.
 
     With two ``sides`` in the rows only documents of different sides are compared.
     """
@@ -161,7 +161,7 @@ def links_between(ids: np.ndarray, components: np.ndarray, sets: list[np.ndarray
             similar &= sides != sides[i]
         for other in np.unique(labels[similar]):
             j = np.flatnonzero(similar & (labels == other))[0]
-            links.append((int(ids[i]), int(ids[j])))
+            links.append((int(components[i]), int(components[j])))
             labels[labels == other] = labels[i]
     return links
 
@@ -177,7 +177,7 @@ def _links_within_buckets(members: DataFrame, sets: DataFrame, percent: int, blo
         lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j")))).alias("block"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        found = links_between(rows["doc_id"].to_numpy(), rows["component"].to_numpy(),
+        found = links_between(rows["component"].to_numpy(),
                               [np.frombuffer(s, np.uint64) for s in rows["shingles"]], rows["own"].to_numpy(), percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
@@ -222,12 +222,12 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80,
                                             F.count("*").alias("size"))
              .where("low != high and size > 2").select("bucket"))
     more = _links_within_buckets(labelled.join(apart, "bucket", "left_semi"), sets, percent, block_shingles)
-    stars = joined.select(F.col("doc_id").alias("a"), F.col("component").alias("b"))
-    components = component_labels(stars.unionByName(more)).select(
-        F.col("vertex").alias("first_id"), F.col("component"))
+    merged = component_labels(more).select(F.col("vertex").alias("component"), F.col("component").alias("whole"))
 
-    named = alike.join(components, "first_id", "left").select(
-        "set_digest", F.coalesce("component", "first_id").alias("component"))
+    named = (alike.join(joined.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
+             .select("set_digest", F.coalesce("component", "first_id").alias("component"))
+             .join(merged, "component", "left")
+             .select("set_digest", F.coalesce("whole", "component").alias("component")))
     return (signed.join(named, "set_digest", "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
