@@ -13,11 +13,22 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
+def with_stored_key(docs: DataFrame) -> DataFrame:
+    """``docs``, written once, with a ``row_key`` that tells all rows apart, also those without or with equal ids."""
+    return saved(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
+def first_row() -> Column:
+    """Aggregate: the ``row_key`` of the row with the smallest ``doc_id``, then key; rows without an id come last."""
+    return F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+
+
 def exact_duplicates(docs: DataFrame, *, salts: int | None = None, digest_bits: int = 256) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, text_sha256`` for every row of ``docs``.
 
-    Texts are equal when their normalised forms are identical, and the smallest
-    ``doc_id`` of each group stays.  Copies are combined first within each map
+    Texts are equal when their normalised forms are identical, and one row of
+    each group stays, that with the smallest ``doc_id``; rows without an id come
+    last, and of rows that share the smallest id one stays.  Copies are combined first within each map
     task, then per digest and salt, then per digest; every stage groups by the
     whole text besides the digest, so texts that share a digest stay apart.
     ``salts`` (default: the number of shuffle partitions) spreads one group over
@@ -25,11 +36,17 @@ def exact_duplicates(docs: DataFrame, *, salts: int | None = None, digest_bits:
     text of white space alone equals a single space.  An empty table gives an
     empty result.
     """
+    return (_grouped_rows(docs.withColumn("row_key", F.monotonically_increasing_id()), salts, digest_bits)
+            .drop("row_key"))
+
+
+def _grouped_rows(docs: DataFrame, salts: int | None = None, digest_bits: int = 256) -> DataFrame:
+    """The result of ``exact_duplicates`` with the ``row_key`` of every row of ``docs``."""
     spark = docs.sparkSession
     salts = salts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     content = normalised(F.col("text"))
     keyed = docs.select(
-        "doc_id", content.alias("content"), F.sha2(content, 256).alias("text_sha256"),
+        "row_key", "doc_id", content.alias("content"), F.sha2(content, 256).alias("text_sha256"),
         F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int").alias("salt"),
     ).withColumns({"digest": F.substring("text_sha256", 1, digest_bits // 4),
                    "check": F.xxhash64("content", F.length("content"))})
@@ -45,13 +62,17 @@ def exact_duplicates(docs: DataFrame, *, salts: int | None = None, digest_bits:
     # Documents find their group's winner by digest, a second hash and salt: no text is moved
     # again, and a large group arrives in as many parts as there are salts.
     members = saved(keyed.drop("content"), "digests")
-    routes = members.select("digest", "check", "salt").distinct().join(winners, ["digest", "check"])
+    # Rows with the same id have the same salt, so the first row of a salt decides between them.
+    routes = (members.groupBy("digest", "check", "salt").agg(first_row().alias("first_key"))
+              .join(winners, ["digest", "check"]))
     return (members.join(routes, ["digest", "check", "salt"])
-            .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
-                    "text_sha256"))
+            .select("row_key", "doc_id", "keep_id", "group_size",
+                    (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("row_key") == F.col("first_key")))
+                    .alias("kept"), "text_sha256"))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text no row with a smaller ``doc_id`` has, with all their columns."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of ``docs`` for each text, that with the smallest ``doc_id``, with all its columns."""
+    keyed = with_stored_key(docs)
+    kept = _grouped_rows(keyed).where("kept").select("row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)

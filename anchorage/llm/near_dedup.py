@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from anchorage.llm.exact_dedup import first_row, with_stored_key
 from anchorage.operators.graph_algos import component_labels
 from anchorage.session import saved
 
@@ -235,6 +236,14 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80,
 
 
 def drop_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, that with the smallest ``doc_id``."""
-    kept = near_duplicates(docs, width=width, percent=percent).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` with one row of each group of near duplicates, that with the smallest ``doc_id``.
+
+    Rows are told apart by a key of their own, so ids may be null or repeated;
+    rows without an id come last.
+    """
+    keyed = with_stored_key(docs)
+    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), width=width, percent=percent)
+    kept = (groups.select(F.col("doc_id").alias("row_key"), "component_id")
+            .join(keyed.select("row_key", "doc_id"), "row_key")
+            .groupBy("component_id").agg(first_row().alias("row_key")).select("row_key"))
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
