@@ -26,8 +26,10 @@ _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _HEX_MARKS = bytes(0x68 if chr(i) in "0123456789abcdef" else 0x20 for i in range(256))
-_CONTEXT = re.compile(r"""(?<![a-z])(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|bearer|auth|pin"""
-                      r"""|(?:api|access|private|secret|client|auth)[_-]?(?:key|secret|token))["']?[ \t]*[:=]"""
+# Long names may end a longer one (dbPassword, PGPASSWORD); short ones need a word's start or a capital (dbPass).
+_CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?"""
+                      r"""|(?:api|access|private|secret|client|auth)[_-]?key"""
+                      r"""|(?:(?<![a-z])|(?-i:(?<=[a-z])(?=[A-Z])))(?:pass|bearer|auth|pin))["']?[ \t]*[:=]"""
                       r"""[ \t]*["']?([^\s"'<>]{6,})""", re.IGNORECASE | re.ASCII)
 _CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "credential", "bearer", "auth", "pin", "key")
 
