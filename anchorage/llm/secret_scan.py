@@ -1,7 +1,7 @@
 """Secrets in texts: three fixed formats, and values in a credential's place that would be costly to guess.
 
 The cost of guessing a value is that of its cheapest reading: a dynamic program
-cuts it into common words, dates, repeated characters, keyboard walks and spans
+cuts it into words that are common in passwords or in the documents, dates, repeated characters, keyboard walks and spans
 that need brute force, and multiplies the guesses each part takes.  A made-up
 placeholder such as ``changeme123`` is cheap, a generated key is not.
 """
@@ -11,10 +11,13 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from anchorage.session import saved
 
 SPANS_SCHEMA = ("doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, "
                 "n_guess long, top_guess_log10 double")
@@ -41,7 +44,9 @@ soccer hockey killer pepper ginger cookie summer orange purple yellow silver gol
 computer internet server database system manager service account company office london paris berlin madrid secure
 private public local value string here your my the enter insert replace none null undefined true false""".split()
 _WORD_RANK = {w: r for r, w in reversed(list(enumerate(COMMON_WORDS, 1)))}
-_LONGEST_WORD = max(map(len, COMMON_WORDS))
+_LONGEST_WORD = 30
+# A whole word of the text, neither part of a mixed string nor in the place of a credential's value.
+_PLAIN_WORD = r"""(?<![\p{L}\p{N}_$@#%&*+/=:-])(?<![:=][ \t"']{1,3})\p{L}{4,30}(?![\p{L}\p{N}_$@#%&*+/=-])"""
 _LEET = str.maketrans("4301$@57", "aeoisast")
 _KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 _NEXT_KEY = {pair for row in _KEY_ROWS for line in (row, row[::-1]) for pair in zip(line, line[1:], strict=False)}
@@ -49,9 +54,24 @@ _DATE = re.compile(r"(?:19|20)\d\d[-/.]?[01]\d[-/.]?[0-3]\d|[0-3]\d[-/.]?[01]\d[
 _DATE_COST = math.log10(365 * 120)
 
 
-def guess_cost(value: str) -> float:
+def word_ranks(docs: DataFrame, *, min_count: int = 5, min_share: float = 1e-7) -> dict[str, int]:
+    """Words of four to thirty letters by their frequency in all rows of ``docs``, the commonest first, from rank 1.
+
+    A word counts where it stands in running text, not where a credential's
+    value would.  Kept are words found ``min_count`` times and at least once
+    in ``1 / min_share`` words, which bounds the dictionary for any input.
+    """
+    counts = saved(docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_PLAIN_WORD), F.lit(0))).alias("word"))
+                   .groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count), "word-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    found = counts.where(F.col("n") >= min_share * total).collect()
+    return {r["word"]: i for i, r in enumerate(sorted(found, key=lambda r: (-r["n"], r["word"])), 1)}
+
+
+def guess_cost(value: str, ranks: Mapping[str, int] = _WORD_RANK) -> float:
     """Log10 of the guesses that the cheapest reading of ``value`` takes; 0 for the empty value.
 
+    ``ranks`` gives more words besides those common in passwords.
     The work grows in proportion to the length: words and dates have a longest
     form, and repeats and walks are taken to their full extent.
     """
@@ -71,9 +91,10 @@ def guess_cost(value: str) -> float:
         if walk >= 3:
             offers.append((end - walk, math.log10(47 * 2 * walk)))
         for size in range(2, min(_LONGEST_WORD, end) + 1):
-            rank = _WORD_RANK.get(plain[end - size:end])
-            if rank:
-                changed = value[end - size:end] != plain[end - size:end]
+            word = plain[end - size:end]
+            rank = min(_WORD_RANK.get(word, math.inf), ranks.get(word, math.inf))
+            if rank < math.inf:
+                changed = value[end - size:end] != word
                 offers.append((end - size, math.log10(rank * (4 if changed else 1) + 1)))
         for size in (4, 8, 10):
             if size <= end and _DATE.fullmatch(value, end - size, end):
@@ -96,7 +117,7 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return spans
 
 
-def credential_values(text: str) -> Iterator[tuple[int, int, float]]:
+def credential_values(text: str, ranks: Mapping[str, int] = _WORD_RANK) -> Iterator[tuple[int, int, float]]:
     """``(start, end, cost)`` of the values that stand where a credential would."""
     if "=" not in text and ":" not in text:
         return
@@ -105,10 +126,11 @@ def credential_values(text: str) -> Iterator[tuple[int, int, float]]:
         for m in _CONTEXT.finditer(text):
             value = m[1].rstrip(".,;:)]}")
             if len(value) >= 6:
-                yield m.start(1), m.start(1) + len(value), guess_cost(value)
+                yield m.start(1), m.start(1) + len(value), guess_cost(value, ranks)
 
 
-def find_secrets(text: str, min_guess_log10: float = 10.0) -> tuple[list[tuple[int, int, str]], float]:
+def find_secrets(text: str, min_guess_log10: float = 10.0,
+                 ranks: Mapping[str, int] = _WORD_RANK) -> tuple[list[tuple[int, int, str]], float]:
     """All secret spans of ``text`` in order, and the highest guess cost of a credential value (0 without one).
 
     A value that costs ``10 ** min_guess_log10`` guesses or more is added as
@@ -116,7 +138,7 @@ def find_secrets(text: str, min_guess_log10: float = 10.0) -> tuple[list[tuple[i
     """
     spans, top = base_spans(text), 0.0
     fixed = list(spans)
-    for start, end, cost in credential_values(text):
+    for start, end, cost in credential_values(text, ranks):
         top = max(top, cost)
         if cost >= min_guess_log10 and not any(a < end and start < b for a, b, _ in fixed):
             spans.append((start, end, "guess"))
@@ -133,11 +155,13 @@ def scan_secrets(docs: DataFrame, *, min_guess_log10: float = 10.0) -> DataFrame
     Spans read ``kind:start:end`` in code points, the end excluded.  A null or
     empty text has none; an empty table gives an empty result.
     """
+    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(docs))
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns: list[list] = [[] for _ in range(7)]
             for text in batch.column(1):
-                spans, top = find_secrets(text.as_py() or "", min_guess_log10)
+                spans, top = find_secrets(text.as_py() or "", min_guess_log10, ranks.value)
                 count = {k: sum(kind == k for _, _, kind in spans) for k in KINDS}
                 base = [s for s in spans if s[2] != "guess"]
                 row = (count["assign"], count["access"], count["hex"],
@@ -158,9 +182,10 @@ def mask_secrets(docs: DataFrame, *, min_guess_log10: float = 10.0, mask: str =
     Keeps every row and column; null texts stay null.
     """
     at = docs.columns.index("text")
+    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(docs))
 
     def masked(text: str | None) -> str | None:
-        spans, _ = find_secrets(text, min_guess_log10) if text else ([], 0.0)
+        spans, _ = find_secrets(text, min_guess_log10, ranks.value) if text else ([], 0.0)
         if not spans:
             return text
         out, done = [], 0
