@@ -75,12 +75,13 @@ class StemAutomaton:
         return self._moves[key]
 
     def match(self, word: str) -> tuple[str, int] | None:
-        """``(stem, edits)`` of the stem that ``word`` starts with, or else of one it spells with a single edit."""
+        """``(stem, edits)`` of the stem that ``word`` starts with, or else of the last it starts with but for one edit."""
         state, near = self._start, None
         for letter in word:
-            state, exact, near = self._move(state, letter)
+            state, exact, edited = self._move(state, letter)
             if exact:
                 return exact, 0
+            near = edited or near
             if not state:
                 break
         return (near, 1) if near else None
