@@ -24,17 +24,19 @@ class LanguageModel:
     tables: list[dict[str, np.ndarray]]
 
 
-def fit_languages(labelled: DataFrame, *, max_documents: int = 20_000, min_count: int = 3) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of about ``max_documents`` rows of ``labelled``.
+def fit_languages(labelled: DataFrame, *, per_language: int = 5_000, min_count: int = 3) -> LanguageModel:
+    """Learn from the ``text`` and ``lang`` of about ``per_language`` rows of each language in ``labelled``.
 
-    The sample is drawn by a hash of ``doc_id`` and bounds the model: words and
-    n-grams seen ``min_count`` times in it, counted by Spark.  Rows without a
+    A language with fewer rows is learned from all of them, however many the
+    others have.  The sample is drawn by a hash of ``doc_id`` and bounds the
+    model: words and n-grams seen ``min_count`` times in it, counted by Spark.  Rows without a
     language or a text are left out.  With nothing to learn from, the model has
     no language.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = min(1.0, max_documents / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000) + (share == 1))
+    shares = labelled.groupBy("lang").agg(F.ceil(1_000_000 * per_language / F.count("*")).alias("drawn"))
+    sample = (labelled.select("doc_id", "text", "lang").join(F.broadcast(shares), "lang")
+              .where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("drawn")))
     words = (sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("gram"))
              .where("gram != ''").groupBy("lang", "gram").agg(F.count("*").alias("n")))
     marked = F.concat(F.lit(" "), F.col("gram"), F.lit(" "))
