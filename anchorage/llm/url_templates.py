@@ -44,7 +44,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], *, prio
     The pages that a rule decides are the labelled examples.  Each host's paths
     form a tree of templates, with every run of digits in a segment replaced by
     ``*``.  A branch whose labelled share of blocked pages does not differ
-    from the rest of its host (two-proportion z-test) is merged with the rest.
+    from the rest of its host (two-proportion z-test) is merged with the rest;
+    one without labelled pages says nothing about itself and is never merged.
     The share is smoothed towards that of the same template on all hosts, and
     that one towards the overall share; a page without a rule is blocked when
     its template's smoothed share is at least one half.  Null urls and urls
@@ -78,8 +79,10 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], *, prio
                      ).otherwise(F.lit(False))
     shares = (branches.join(hosts, "host").join(shapes, "template")
               .withColumns({"own": differs})
-              .withColumns({"n": F.when(F.col("own"), F.col("labelled")).otherwise(F.col("h_labelled")),
-                            "b": F.when(F.col("own"), F.col("blocked")).otherwise(F.col("h_blocked"))})
+              .withColumns({"n": F.when(F.col("own") | (F.col("labelled") == 0), F.col("labelled"))
+                            .otherwise(F.col("h_labelled")),
+                            "b": F.when(F.col("own") | (F.col("labelled") == 0), F.col("blocked"))
+                            .otherwise(F.col("h_blocked"))})
               .select("host", "template", smoothed("b", "n", F.col("prior")).alias("block_share")))
     learned = F.when(F.col("block_share") >= 0.5, "block").otherwise("allow")
     return (judged.join(shares, ["host", "template"])
