@@ -8,6 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from anchorage.session import saved
+
+TREE_LEVELS = 8
+
 
 def url_host(url: Column) -> Column:
     """The text between the first ``://`` and the path, A-Z in lower case; empty without ``://``."""
@@ -37,54 +41,101 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return name, verdict
 
 
+def path_tree(paths: DataFrame, few_values: int) -> DataFrame:
+    """``paths`` with ``line``: the branches from the root to the template of each path.
+
+    ``paths`` holds ``host, segments, pages`` and whatever else is to be kept.
+    Level by level, the values below one branch of one host are counted.  Where
+    there are more than ``few_values``, those on fewer pages than the square
+    root of the branch's become ``*``: titles and ids do, large sections do not.
+    """
+    tree = saved(paths.withColumn("line", F.array(F.lit("/"))), "url-tree")
+    for level in range(tree.agg(F.max(F.size("segments"))).first()[0] or 0):
+        placed = tree.withColumns({"above": F.element_at("line", -1), "value": F.get("segments", F.lit(level))})
+        values = (placed.where(F.col("value").isNotNull()).groupBy("host", "above", "value")
+                  .agg(F.sum("pages").alias("found")))
+        wide = (values.groupBy("host", "above").agg(F.count("*").alias("n_values"), F.sum("found").alias("n_pages"))
+                .where(F.col("n_values") > few_values))
+        variable = (values.join(wide, ["host", "above"]).where(F.sqrt("n_pages") > F.col("found"))
+                    .select("host", "above", "value", F.lit("*").alias("star")))
+        branch = F.concat(F.rtrim("above", F.lit("/")), F.lit("/"), F.coalesce("star", "value"))
+        tree = saved(placed.join(variable, ["host", "above", "value"], "left")
+                     .withColumn("line", F.when(F.col("value").isNull(), F.col("line"))
+                                 .otherwise(F.concat("line", F.array(branch))))
+                     .select(tree.columns), "url-tree")
+    return tree
+
+
+def _template_shares(branches: DataFrame, prior_weight: float) -> DataFrame:
+    """``template, prior``: the blocked share over all hosts, each branch smoothed towards the one above it."""
+    labelled = branches.where("labelled > 0")
+    overall = labelled.agg(F.coalesce(F.sum("blocked") / F.sum("labelled"), F.lit(0.0)).alias("overall"))
+    below_root = F.slice("line", F.lit(2), F.size("line"))
+    nodes = (labelled.select(F.explode(below_root).alias("node"), "labelled", "blocked")
+             .groupBy("node").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("b")))
+    evidence = (branches.select("template", "line").distinct()
+                .select("template", F.posexplode_outer(below_root).alias("level", "node")).join(nodes, "node", "left")
+                .groupBy("template").agg(F.sort_array(F.collect_list(F.struct(
+                    "level", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("b", F.lit(0)).alias("b")))).alias("steps")))
+    return evidence.join(F.broadcast(overall)).select("template", F.aggregate(
+        "steps", F.col("overall"),
+        lambda share, step: (step["b"] + prior_weight * share) / (step["n"] + prior_weight)).alias("prior"))
+
+
+def _merged_siblings(branches: DataFrame, similar_z: float) -> DataFrame:
+    """``host, template, n, b``: labelled and blocked pages of each labelled branch and the siblings merged with it.
+
+    A two-proportion z-test tells whether a branch is blocked more or less
+    often than its labelled siblings, or neither; those of one kind are merged.
+    """
+    labelled = (branches.where("labelled > 0")
+                .withColumn("above", F.coalesce(F.get("line", F.size("line") - 2), F.lit(""))))
+    families = labelled.groupBy("host", "above").agg(F.sum("labelled").alias("all_labelled"),
+                                                     F.sum("blocked").alias("all_blocked"))
+    others = F.col("all_labelled") - F.col("labelled")
+    pooled = F.col("all_blocked") / F.col("all_labelled")
+    apart = F.col("blocked") / F.col("labelled") - (F.col("all_blocked") - F.col("blocked")) / F.nullif(others, F.lit(0))
+    noise = F.sqrt(pooled * (1 - pooled) * (1 / F.col("labelled") + 1 / F.nullif(others, F.lit(0))))
+    sided = (labelled.join(families, ["host", "above"])
+             .withColumn("side", F.when(F.abs(apart) > similar_z * noise, F.signum(apart)).otherwise(F.lit(0.0))))
+    merged = sided.groupBy("host", "above", "side").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("b"))
+    return sided.join(merged, ["host", "above", "side"]).select("host", "template", "n", "b")
+
+
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], *, prior_weight: float = 10.0,
-                similar_z: float = 1.96) -> DataFrame:
+                similar_z: float = 1.96, few_values: int = 10) -> DataFrame:
     """``page_id, host, path, rule, verdict, template, block_share`` for every row of ``pages``.
 
     The pages that a rule decides are the labelled examples.  Each host's paths
-    form a tree of templates, with every run of digits in a segment replaced by
-    ``*``.  A branch whose labelled share of blocked pages does not differ
-    from the rest of its host (two-proportion z-test) is merged with the rest;
-    one without labelled pages says nothing about itself and is never merged.
-    The share is smoothed towards that of the same template on all hosts, and
-    that one towards the overall share; a page without a rule is blocked when
-    its template's smoothed share is at least one half.  Null urls and urls
-    without ``://`` have an empty host and path and are judged as such.
+    form a tree of templates, in which runs of digits and segments that take
+    many values read ``*``; from level ``TREE_LEVELS`` on, the rest of a path is
+    one segment.  Sibling branches with similar labelled shares of blocked pages
+    are merged.  Their share is smoothed towards that of the same template on
+    all hosts, and that one towards the branches above it, up to the overall
+    share; a branch without labelled pages takes its template's.  A page without
+    a rule is blocked when its branch's share is at least one half.  Null urls
+    and urls without ``://`` have an empty host and path and are judged as such.
     """
     judged = (pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")))
     rule, known = matching_rule(F.col("host"), F.col("path"), rules)
-    segments = F.filter(F.split("path", "/"), lambda s: s != "")
     judged = judged.withColumns({
         "rule": rule, "known": known,
-        "template": F.concat(F.lit("/"), F.array_join(
-            F.transform(segments, lambda s: F.regexp_replace(s, r"[0-9]+", "*")), "/"))})
-
-    def smoothed(blocked: str, labelled: str, prior: Column) -> Column:
-        return (F.col(blocked) + prior_weight * prior) / (F.col(labelled) + prior_weight)
-
-    branches = judged.groupBy("host", "template").agg(
-        F.count("known").alias("labelled"), F.count_if(F.col("known") == "block").alias("blocked"))
-    overall = branches.agg(F.coalesce(F.sum("blocked") / F.nullif(F.sum("labelled"), F.lit(0)), F.lit(0.0))
-                           .alias("overall"))
-    shapes = (branches.groupBy("template").agg(F.sum("labelled").alias("t_labelled"), F.sum("blocked").alias("t_blocked"))
-              .join(F.broadcast(overall))
-              .select("template", smoothed("t_blocked", "t_labelled", F.col("overall")).alias("prior")))
-
-    hosts = branches.groupBy("host").agg(F.sum("labelled").alias("h_labelled"), F.sum("blocked").alias("h_blocked"))
-    others = F.col("h_labelled") - F.col("labelled")
-    pooled = F.col("h_blocked") / F.col("h_labelled")
-    apart = F.abs(F.col("blocked") / F.col("labelled") - (F.col("h_blocked") - F.col("blocked")) / others)
-    differs = F.when((F.col("labelled") > 0) & (others > 0),
-                     apart > similar_z * F.sqrt(pooled * (1 - pooled) * (1 / F.col("labelled") + 1 / others))
-                     ).otherwise(F.lit(False))
-    shares = (branches.join(hosts, "host").join(shapes, "template")
-              .withColumns({"own": differs})
-              .withColumns({"n": F.when(F.col("own") | (F.col("labelled") == 0), F.col("labelled"))
-                            .otherwise(F.col("h_labelled")),
-                            "b": F.when(F.col("own") | (F.col("labelled") == 0), F.col("blocked"))
-                            .otherwise(F.col("h_blocked"))})
-              .select("host", "template", smoothed("b", "n", F.col("prior")).alias("block_share")))
+        "shape": F.regexp_replace(F.btrim("path", F.lit("/")), r"[0-9]+", "*")})
+    segments = F.filter(F.split("shape", "/+", TREE_LEVELS), lambda s: s != "")
+    paths = (judged.groupBy("host", "shape").agg(
+        F.count("*").alias("pages"), F.count("known").alias("labelled"),
+        F.count_if(F.col("known") == "block").alias("blocked")).withColumn("segments", segments))
+    tree = path_tree(paths, few_values).withColumn("template", F.element_at("line", -1))
+    branches = saved(tree.groupBy("host", "template", "line").agg(
+        F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")), "url-branches")
+
+    n, b = (F.coalesce(c, F.lit(0)) for c in "nb")
+    shares = (branches.select("host", "template")
+              .join(_merged_siblings(branches, similar_z), ["host", "template"], "left")
+              .join(_template_shares(branches, prior_weight), "template")
+              .select("host", "template", ((b + prior_weight * F.col("prior")) / (n + prior_weight)).alias("block_share")))
+    found = tree.select("host", "shape", "template").join(shares, ["host", "template"])
     learned = F.when(F.col("block_share") >= 0.5, "block").otherwise("allow")
-    return (judged.join(shares, ["host", "template"])
+    return (judged.join(found, ["host", "shape"])
             .select("page_id", "host", "path", "rule", F.coalesce("known", learned).alias("verdict"),
                     "template", "block_share"))
