@@ -13,6 +13,8 @@ import re
 import struct
 from collections.abc import Iterable, Iterator
 
+from anchorage.llm.text_cache import TextCache
+
 _SPACE_RUN = re.compile(r" (?:\s|\Z)")
 # The splitting rule of byte-level vocabularies.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,7 +36,7 @@ def vocabulary_text(name: str, folder: str | None = None) -> str:
 class ByteTokens:
     """Encodes texts to token ids, given as little-endian unsigned 32-bit integers in one bytes object."""
 
-    def __init__(self, vocabulary: str, max_words: int = 800_000) -> None:
+    def __init__(self, vocabulary: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import tiktoken
         from tokenizers import Tokenizer
@@ -49,8 +51,7 @@ class ByteTokens:
         self._quick = tiktoken.Encoding("words", pat_str=_SPLIT, special_tokens={}, mergeable_ranks={
             bytes(map(letters.__getitem__, t)): i for t, i in content["model"]["vocab"].items()
             if t not in self._special}).encode_ordinary
-        self._max_words = max_words
-        self._known: dict[str, bytes] = {}
+        self._known = TextCache()
 
     def _encode_text(self, text: str) -> bytes:
         return struct.pack(f"<{len(ids)}I", *ids) if (
@@ -75,13 +76,8 @@ class ByteTokens:
                 yield self._encode_text(text)
                 continue
             first, *words = text.split(" ")
-            new = set(words).difference(self._known)
-            if new:
-                if len(self._known) > self._max_words:
-                    self._known.clear()
-                    new = set(words)
-                for word in new:
-                    self._known[word] = self._encode_word(f" {word}")
+            for word in self._known.missing(set(words)):
+                self._known[word] = self._encode_word(f" {word}")
             yield b"".join([self._encode_word(first), *map(self._known.__getitem__, words)])
 
 
