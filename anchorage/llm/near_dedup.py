@@ -316,4 +316,4 @@ def drop_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80)
     firsts = members.groupBy("component_id").agg(first_row(key).alias("first_key"), F.count("*").alias("size"))
     dropped = (members.join(firsts.where("size > 1"), "component_id").where(F.col(key) != F.col("first_key"))
                .select(key))
-    return keyed.join(dropped, key, "left_anti").select(docs.columns)
+    return keyed.join(dropped, key, "left_anti").drop(key)
