@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorage.llm.best_fit_packing import pack_best_fit
+from anchorage.llm.centroid_clustering import cluster_vectors
 from anchorage.llm.exact_dedup import exact_duplicates
 from anchorage.llm.inner_product_search import top_inner_products
 from anchorage.llm.language_id import fit_languages, identify_languages
 from anchorage.llm.near_dedup import near_duplicates
 from anchorage.llm.pattern_packing import pack_by_patterns
+from anchorage.llm.repeated_passages import remove_repeated_passages
 from anchorage.llm.secret_scan import scan_secrets
 from anchorage.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from anchorage.llm.url_templates import filter_urls
+from anchorage.llm.whitening import whiten_vectors
 from anchorage.llm.word_bpe import encode_words
 from anchorage.sources.tables import read_table
 
@@ -81,3 +84,15 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
     return scored.select("doc_id", (id_fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return whiten_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cluster_vectors(read_table(spark, data_dir, "embeddings"))
