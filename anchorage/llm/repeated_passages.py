@@ -6,10 +6,11 @@ one anchor travel as one chunk to the task that handles this anchor.  Two passes
 keep the traffic small: the first sends only anchors and learns which occur in
 several texts, the second sends the chunks at these.
 
-A task builds a run-length compressed Burrows-Wheeler transform of its distinct
-chunks, with the earliest document sampled at the start of every run, and streams
-each chunk through it from right to left: at every position, the longest match
-looked for is ``width`` bytes long, and the sample tells which document had it first.
+A task drops the parts of its distinct chunks whose 32-byte anchors no other
+document shares.  Of the rest it builds a run-length compressed Burrows-Wheeler
+transform, with the earliest document sampled at the start of every run, and
+streams each text through it from right to left: at every position the match that
+counts is ``width`` bytes long, and the sample tells which document had it first.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from anchorage.session import saved
 
-PIECE = 16
+PIECE, LONG_PIECE = 16, 32
 # Texts are worked on in stretches of so many bytes, and chunks hold so many strings at most.
 STRETCH, LONGEST_CHUNK = 1_000_000, 64
 # Text handled by one task of the first pass, and bytes of chunks by one of the second.
@@ -39,17 +40,22 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def anchored_runs(text: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, first start and number of the strings of ``width`` bytes in every chunk of ``text``."""
+def string_anchors(text: np.ndarray, width: int, piece: int) -> np.ndarray:
+    """The anchor of every string of ``width`` bytes: the smallest hash of its pieces; their length is a power of two."""
     values, size = _mixed(text.astype(np.uint64) + _ODD[1]), 1
-    while size < PIECE:
+    while size < piece:
         values = _mixed(values[:-size] * _ODD[2] + values[size:])
         size *= 2
-    window, reach = width - PIECE + 1, 1
+    window, reach = width - piece + 1, 1
     while 2 * reach <= window:
         values = np.minimum(values[:-reach], values[reach:])
         reach *= 2
-    anchors = np.minimum(values[:len(values) - (window - reach)], values[window - reach:]) if window > reach else values
+    return np.minimum(values[:len(values) - (window - reach)], values[window - reach:]) if window > reach else values
+
+
+def anchored_runs(text: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, first start and number of the strings of ``width`` bytes in every chunk of ``text``."""
+    anchors = string_anchors(text, width, PIECE)
     starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
     counts = np.diff(np.concatenate([starts, [len(anchors)]]))
     parts = -(-counts // LONGEST_CHUNK)
@@ -87,20 +93,21 @@ class RunLengthIndex:
     """
 
     def __init__(self, texts: np.ndarray, lengths: np.ndarray, documents: np.ndarray, width: int) -> None:
-        # Every text ends with a byte 0, which no pattern holds.
+        self._width, self._lengths = width, lengths
+        # Every text ends with a byte 0, which no string looked for holds.
         whole = np.zeros(len(texts) + len(lengths), np.uint8)
-        first = np.cumsum(lengths) - lengths
         whole[np.arange(len(texts)) + np.repeat(np.arange(len(lengths)), lengths)] = texts
         n = self._size = len(whole)
         owner = np.repeat(np.arange(len(lengths)), lengths + 1)
+        self._letters, self._ends = whole.astype(np.int64), np.cumsum(lengths + 1) - 1
 
         key = np.zeros(n, np.uint64)
         for j in range(8):
             key = key << np.uint64(8) | np.roll(whole, -j)
-        depth = 8
-        while 2 * depth <= width:
-            key, depth = self._paired(key, depth), 2 * depth
-        shorter, key = self._paired(key, width - 1 - depth), self._paired(key, width - depth)
+        rank, depth = self._ranked(key), 8
+        while 2 * depth <= width - 1:
+            rank, depth = self._ranked(rank << np.uint64(32) | np.roll(rank, -depth)), 2 * depth
+        shorter, key = (rank << np.uint64(32) | np.roll(rank, depth - w) for w in (width - 1, width))
         order = np.argsort(key, kind="stable")
         changes = np.concatenate([[True], key[order[1:]] != key[order[:-1]]])
         before = whole[order - 1]
@@ -115,12 +122,17 @@ class RunLengthIndex:
         groups = np.flatnonzero(np.concatenate([[True], shorter[order[1:]] != shorter[order[:-1]]]))
         spans = np.diff(np.concatenate([groups, [n]]))
         self._low, self._high = np.repeat(groups, spans), np.repeat(groups + spans, spans)
+        # Where the last string of every text stands, and all equal to it.
+        row = np.empty(n, np.int64)
+        row[order] = np.arange(n)
+        last = row[self._ends - width]
+        bounds = np.concatenate([np.flatnonzero(changes), [n]])
+        at = np.searchsorted(bounds, last, "right")
+        self._start = bounds[at - 1], bounds[at]
 
     @staticmethod
-    def _paired(key: np.ndarray, further: int) -> np.ndarray:
-        """Keys that compare like the old ones followed by the old ones ``further`` bytes on."""
-        rank = np.unique(key, return_inverse=True)[1].astype(np.uint64)
-        return rank << np.uint64(32) | np.roll(rank, -further)
+    def _ranked(key: np.ndarray) -> np.ndarray:
+        return np.unique(key, return_inverse=True)[1].astype(np.uint64)
 
     def _step(self, letters: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Where rows come to stand when ``letters`` are put before their strings."""
@@ -129,25 +141,48 @@ class RunLengthIndex:
         found = self._ranks[run] + np.minimum(wanted - self._keys[run], self._sizes[run])
         return np.where(run < 0, 0, found)
 
-    def earliest(self, patterns: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
-        """The first document with each string of ``width`` bytes, for all patterns one after another."""
-        counts = lengths - width + 1
-        ends, out = np.cumsum(lengths), np.cumsum(counts) - counts
+    def earliest(self) -> np.ndarray:
+        """The first document with each string of ``width`` bytes, for all texts one after another."""
+        counts = self._lengths - self._width + 1
+        out = np.cumsum(counts) - 1
         found = np.zeros(counts.sum(), np.int64)
-        at = np.arange(len(lengths))
-        low, high = np.zeros(len(lengths), np.int64), np.full(len(lengths), self._size)
-        for depth in range(1, int(lengths.max()) + 1):
-            going = lengths[at] >= depth
-            at, low, high = at[going], low[going], high[going]
-            if depth > width:
-                low, high = self._low[low], self._high[high - 1]
-            letters = patterns[ends[at] - depth].astype(np.int64)
-            low, high = self._step(letters, low), self._step(letters, high)
-            if depth >= width:
-                found[out[at] + lengths[at] - depth] = self._samples[np.searchsorted(self._runs, low)]
+        at, (low, high) = np.arange(len(counts)), self._start
+        for back in range(int(counts.max())):
+            if back:
+                going = counts[at] > back
+                at, low, high = at[going], low[going], high[going]
+                letters = self._letters[self._ends[at] - self._width - back]
+                low, high = self._step(letters, self._low[low]), self._step(letters, self._high[high - 1])
+            found[out[at] - back] = self._samples[np.searchsorted(self._runs, low)]
         return found
 
 
+def _ranges(marked: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last place of every run of ``marked`` places with one owner."""
+    same = owner[1:] == owner[:-1]
+    joined = marked[1:] & marked[:-1] & same
+    return (np.flatnonzero(marked & ~np.concatenate([[False], joined])),
+            np.flatnonzero(marked & ~np.concatenate([joined, [False]])))
+
+
+def earliest_documents(texts: np.ndarray, lengths: np.ndarray, documents: np.ndarray, width: int) -> np.ndarray:
+    """The first document with each string of ``width`` bytes of the distinct texts, given in their documents' order."""
+    counts = lengths - width + 1
+    starts = gathered(np.arange(len(texts)), np.cumsum(lengths) - lengths, counts)
+    owner = np.repeat(np.arange(len(lengths)), counts)
+    firsts = documents[owner]
+    order, first, sizes = _by_group(string_anchors(texts, width, LONG_PIECE)[starts])
+    several = np.minimum.reduceat(firsts[order], first) < np.maximum.reduceat(firsts[order], first)
+    shared = np.zeros(len(order), bool)
+    shared[order] = np.repeat(several, sizes)
+    opens, closes = _ranges(shared, owner)
+    if len(opens):
+        sizes = closes - opens + width
+        firsts[shared] = RunLengthIndex(gathered(texts, starts[opens], sizes), sizes, documents[owner[opens]],
+                                        width).earliest()
+    return firsts
+
+
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values))
 
@@ -274,16 +309,13 @@ def _earlier_strings(texts: DataFrame, width: int, tasks: int) -> DataFrame:
             leaders, group = leaders[ranked], place[group]
             begin = np.cumsum(lengths[:sent]) - lengths[:sent]
             distinct, sizes = gathered(text, begin[leaders], lengths[leaders]), lengths[leaders]
-            firsts = RunLengthIndex(distinct, sizes, documents[leaders], width).earliest(distinct, sizes, width)
+            firsts = earliest_documents(distinct, sizes, documents[leaders], width)
             at = np.cumsum(sizes - width + 1) - (sizes - width + 1)
-            earlier = (gathered(firsts, at[group], counts[:sent]) < np.repeat(documents[:sent], counts[:sent]))
             chunk = np.repeat(np.arange(sent), counts[:sent])
             place = gathered(np.arange(LONGEST_CHUNK), np.zeros(sent, np.int64), counts[:sent])
-            same = np.concatenate([[False], chunk[1:] == chunk[:-1]])
-            opens = np.flatnonzero(earlier & ~(same & np.concatenate([[False], earlier[:-1]])))
-            closes = np.flatnonzero(earlier & ~np.concatenate([(same & earlier)[1:], [False]]))
-            result.append((keys[chunk[opens]], starts[chunk[opens]] + place[opens],
-                           starts[chunk[opens]] + place[closes] + 1))
+            opens, closes = _ranges(gathered(firsts, at[group], counts[:sent]) < documents[chunk], chunk)
+            begin = starts[chunk[opens]]
+            result.append((keys[chunk[opens]], begin + place[opens], begin + place[closes] + 1))
         keys, starts, ends = map(np.concatenate, zip(*result, strict=True))
         order, first, sizes = _by_group(keys)
         return pa.table({"text_key": pa.array(keys[order][first], pa.int64()), "starts": _lists(starts[order], sizes),
@@ -315,7 +347,7 @@ def remove_repeated_passages(docs: DataFrame, *, width: int = 50) -> DataFrame:
     strings are judged on the input, overlapping ones count, and none crosses
     documents.  Rows with equal ids are not earlier than one another, rows
     without an id come after all others.  Equal texts are told by a 64-bit hash
-    and their length.  ``width`` is at least 32.  An empty table gives an empty result.
+    and their length.  ``width`` is 33 to 64.  An empty table gives an empty result.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans`` (maximal runs of removed
     bytes), ``kept_sha256`` and ``kept`` (the bytes that are left).

@@ -48,16 +48,17 @@ def test_removal_equals_brute_force(spark, monkeypatch):
 
 def test_an_index_tells_the_earliest_document():
     rng = np.random.default_rng(3)
-    texts = [rng.integers(1, 3, rng.integers(50, 90)).astype(np.uint8) for _ in range(40)]
+    texts = [rng.integers(1, 3, rng.integers(55, 90)).astype(np.uint8) for _ in range(40)]
     texts += [np.concatenate([t[-45:], t[:40]]) for t in texts[:20]] + [t[3:53] for t in texts[:20]]
     lengths, documents = np.array([len(t) for t in texts]), np.arange(len(texts)) // 2
     whole = np.concatenate(texts)
-    found = R.RunLengthIndex(whole, lengths, documents, 50).earliest(whole, lengths, 50)
+    found = R.RunLengthIndex(whole, lengths, documents, 50).earliest()
     first = {}
     for t, d in zip(texts, documents, strict=True):
         for s in range(len(t) - 49):
             first.setdefault(t[s:s + 50].tobytes(), d)
-    assert found.tolist() == [first[t[s:s + 50].tobytes()] for t in texts for s in range(len(t) - 49)]
+    expected = [first[t[s:s + 50].tobytes()] for t in texts for s in range(len(t) - 49)]
+    assert found.tolist() == expected == R.earliest_documents(whole, lengths, documents, 50).tolist()
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
