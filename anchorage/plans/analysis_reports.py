@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorage.functions import scalars as S
-from anchorage.operators import graph_algos, learning, quality, trends
+from anchorage.operators import behaviour, graph_algos, learning, quality, trends
 from anchorage.operators.anchor import project_rename as rename_columns, stamp_load_date as stamp
 from anchorage.operators.joins import broadcast_if_small
 from anchorage.operators.ordering import with_row_number
@@ -177,6 +177,38 @@ def user_trend_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_row_number(ranked, [F.col("score").desc(), F.col("trend_id")], name="rank")
 
 
+# -- behaviour ----------------------------------------------------------------------
+
+
+def request_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's searches in sessions parted by 30 minutes without one, with length and trends touched."""
+    t = _t(spark, data_dir)
+    return behaviour.request_sessions(t.phrases, t.requests)
+
+
+def trend_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a trend was searched far more than in the week before."""
+    t = _t(spark, data_dir)
+    return behaviour.trend_surges(t.phrases, t.requests)
+
+
+def regional_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which trends a region searches more than all regions together do."""
+    t = _t(spark, data_dir)
+    return behaviour.regional_interest(t.phrases, t.requests, t.user_regions)
+
+
+def recommend_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five trends per user that users with the same trends search and they have not."""
+    return behaviour.recommend_trends(_reach_pairs(spark, data_dir))
+
+
+def suggest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searched texts that miss a phrase by a typo, case, space or accent, with the phrase meant."""
+    t = _t(spark, data_dir)
+    return behaviour.suggest_phrases(t.phrases, t.requests)
+
+
 # -- models -------------------------------------------------------------------------
 
 

@@ -45,6 +45,8 @@ REPORTS: dict[str, Report] = {
     "load_warehouse": W.load_warehouse,
     "load_warehouse_append": W.load_warehouse_append,
     "load_snapshot_days": W.load_snapshot_days,
+    "compact_warehouse": W.compact_warehouse,
+    "erase_users": W.erase_users,
     "append_table": W.append_table,
     "run_sql": W.run_sql,
     "run_sql_file": W.run_sql_file,
@@ -82,6 +84,11 @@ REPORTS: dict[str, Report] = {
     "related_trends": A.related_trends,
     "trend_components": A.trend_components,
     "user_trend_rank": A.user_trend_rank,
+    "request_sessions": A.request_sessions,
+    "trend_surges": A.trend_surges,
+    "regional_interest": A.regional_interest,
+    "recommend_trends": A.recommend_trends,
+    "suggest_phrases": A.suggest_phrases,
     "predict_user_gender": A.predict_user_gender,
     "forecast_trend_requests": A.forecast_trend_requests,
 }

@@ -386,6 +386,88 @@ WHERE rank <= 5
 """
 
 # Report name -> reference SQL.
+REQUEST_SESSIONS_SQL = """
+WITH dated AS (
+  SELECT user_id, request_id, text, request_date,
+         lag(request_date) OVER (PARTITION BY user_id ORDER BY request_date) AS before
+  FROM search_requests WHERE request_date IS NOT NULL),
+numbered AS (
+  SELECT *, sum(CASE WHEN before IS NULL OR request_date - before >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+            OVER (PARTITION BY user_id ORDER BY request_date RANGE UNBOUNDED PRECEDING) AS session
+  FROM dated)
+SELECT n.user_id, min(request_date) AS session_start, max(request_date) AS session_end,
+       (epoch_us(max(request_date)) - epoch_us(min(request_date))) // 1000000 AS length_seconds,
+       count(DISTINCT request_id) AS requests,
+       list_sort(coalesce(list(DISTINCT p.trend_id) FILTER (p.trend_id IS NOT NULL), [])) AS trend_ids
+FROM numbered n LEFT JOIN trend_phrases p ON p.text = n.text
+GROUP BY n.user_id, session
+"""
+
+TREND_SURGES_SQL = """
+WITH daily AS (
+  SELECT p.trend_id, CAST(r.request_date AS DATE) AS day, count(DISTINCT r.request_id) AS requests
+  FROM trend_phrases p JOIN search_requests r ON r.text = p.text
+  WHERE r.request_date IS NOT NULL GROUP BY ALL),
+compared AS (
+  SELECT d.trend_id, d.day, d.requests, coalesce(sum(w.requests), 0) AS s, coalesce(sum(w.requests * w.requests), 0) AS q
+  FROM daily d LEFT JOIN daily w ON w.trend_id = d.trend_id AND w.day BETWEEN d.day - 7 AND d.day - 1
+  WHERE d.day >= (SELECT min(day) FROM daily f WHERE f.trend_id = d.trend_id) + 7
+  GROUP BY ALL)
+SELECT trend_id, day, requests, s / 7 AS baseline, sqrt(7 * q - s * s) / 7 AS spread FROM compared
+WHERE 7 * requests > s AND (7 * requests - s) * (7 * requests - s) > 9 * (7 * q - s * s)
+"""
+
+REGIONAL_INTEREST_SQL = """
+WITH homes AS (
+  SELECT DISTINCT r.request_id, l.region_id FROM search_requests r JOIN user_regions l USING (user_id)),
+reached AS (
+  SELECT DISTINCT p.trend_id, r.request_id FROM trend_phrases p JOIN search_requests r ON r.text = p.text),
+by_region AS (SELECT region_id, count(*) AS region_requests FROM homes GROUP BY region_id),
+overall AS (
+  SELECT trend_id, count(DISTINCT request_id) / (SELECT count(DISTINCT request_id) FROM homes) AS share
+  FROM reached WHERE request_id IN (SELECT request_id FROM homes) GROUP BY trend_id),
+counted AS (
+  SELECT trend_id, region_id, count(*) AS requests FROM reached JOIN homes USING (request_id) GROUP BY ALL)
+SELECT c.trend_id, c.region_id, c.requests, b.region_requests, c.requests / b.region_requests AS share,
+       c.requests / b.region_requests / o.share AS interest
+FROM counted c JOIN by_region b USING (region_id) JOIN overall o USING (trend_id)
+"""
+
+RECOMMEND_TRENDS_SQL = """
+WITH reached AS (
+  SELECT DISTINCT r.user_id, p.trend_id FROM trend_phrases p JOIN search_requests r ON r.text = p.text),
+users AS (SELECT trend_id, count(*) AS n FROM reached GROUP BY trend_id),
+alike AS (
+  SELECT a.trend_id AS x, b.trend_id AS y, count(*) / sqrt(any_value(m.n) * any_value(n.n)) AS similarity
+  FROM reached a JOIN reached b ON a.user_id = b.user_id AND a.trend_id <> b.trend_id
+  JOIN users m ON m.trend_id = a.trend_id JOIN users n ON n.trend_id = b.trend_id GROUP BY ALL),
+scored AS (
+  SELECT r.user_id, s.y AS trend_id, sum(s.similarity) AS score FROM reached r JOIN alike s ON s.x = r.trend_id
+  WHERE (r.user_id, s.y) NOT IN (SELECT (user_id, trend_id) FROM reached) GROUP BY ALL)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 6) DESC, trend_id) AS INT) AS rank,
+       trend_id, score
+FROM scored WHERE round(score, 6) > 0 QUALIFY rank <= 5
+"""
+
+SUGGEST_PHRASES_SQL = """
+WITH phrases AS (
+  SELECT DISTINCT text AS phrase, trim(lower(nfc_normalize(text)), ' ') AS form FROM trend_phrases WHERE text IS NOT NULL),
+texts AS (
+  SELECT text, count(*) AS requests, trim(lower(nfc_normalize(text)), ' ') AS form FROM search_requests
+  WHERE text IS NOT NULL AND text NOT IN (SELECT phrase FROM phrases) GROUP BY text),
+-- Forms as code points, so that one edit is one number inserted, deleted or replaced.
+near AS (
+  SELECT t.text, p.phrase, t.requests, CASE WHEN t.form = p.form THEN 0 ELSE 1 END AS distance
+  FROM texts t JOIN phrases p ON abs(length(t.form) - length(p.form)) <= 1
+  WHERE t.form = p.form OR EXISTS (
+    SELECT 1 FROM range(0, greatest(length(t.form), length(p.form))) AS r(i)
+    WHERE substring(t.form, 1, i) = substring(p.form, 1, i)
+      AND substring(t.form, i + 1 + CAST(length(t.form) >= length(p.form) AS INT))
+        = substring(p.form, i + 1 + CAST(length(p.form) >= length(t.form) AS INT))))
+SELECT text, arg_min(phrase, (distance, encode(phrase))) AS phrase, min(distance) AS distance, any_value(requests) AS requests
+FROM near GROUP BY text
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "resolve_contains": PHRASE_REQUEST_PAIRS_SQL,
     "join_trend_facts": TREND_FACTS_SQL,
@@ -441,6 +523,11 @@ REFERENCE_SQL: dict[str, str] = {
     "streaming_hourly_trend_requests": HOURLY_TREND_PAIRS_SQL,
     "trend_region_reach": TREND_REGION_REACH_SQL,
     "trend_novelty": TREND_NOVELTY_SQL,
+    "request_sessions": REQUEST_SESSIONS_SQL,
+    "trend_surges": TREND_SURGES_SQL,
+    "regional_interest": REGIONAL_INTEREST_SQL,
+    "recommend_trends": RECOMMEND_TRENDS_SQL,
+    "suggest_phrases": SUGGEST_PHRASES_SQL,
     "unmatched_search_texts": UNMATCHED_TEXTS_SQL,
     "approx_top_texts": HEAVY_TEXTS_SQL,
     "related_trends": RELATED_TRENDS_SQL,

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from anchorage.functions.scalars import load_stamp, timestamp_literal
 from anchorage.operators.anchor import REQUEST_TABLES, TABLE_ORDER, decompose, tagged_union, typed_dataset
-from anchorage.plans.jobs import load_request_day, load_warehouse as load_job
-from anchorage.plans.reports import LOAD_TS
+from anchorage.plans import upkeep
+from anchorage.plans.jobs import build_trends_mart, load_request_day, load_warehouse as load_job
+from anchorage.plans.reports import AS_OF, LOAD_TS, phrases
 from anchorage.session import run_dir
 from anchorage.sources.tables import load_search_tables, snapshot_datasets
 from anchorage.sources.warehouse import Warehouse
@@ -127,6 +128,25 @@ def load_snapshot_days(spark: SparkSession, data_dir: str, rerun: dt.date = dt.d
     return wh.row_counts()
 
 
+def compact_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot loaded on two days in append mode, then cleared of repeated rows; rows before and after."""
+    wh = _warehouse(spark, "warehouse")
+    ds = _datasets(spark, data_dir)
+    for day in (14, 15):
+        load_job(ds, wh, dt.datetime(2024, 12, day, 12), unknown="null", mode="append")
+    return upkeep.compact_warehouse(wh)
+
+
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users registered in 2015 stand for those who asked to be forgotten: erased, and the mart rebuilt without them."""
+    wh = _warehouse(spark, "warehouse")
+    load_job(_datasets(spark, data_dir), wh, LOAD_TS, unknown="null")
+    listed = load_search_tables(spark, data_dir).users.where(F.year("reg_date") == 2015).select("user_id")
+    changed = upkeep.erase_users(wh, listed)
+    build_trends_mart(wh, AS_OF, phrases=phrases(spark, data_dir))
+    return changed
+
+
 def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lives appended twice (the second time with its columns in another order) and once empty."""
     wh = _warehouse(spark, "warehouse")

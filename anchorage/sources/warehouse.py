@@ -8,7 +8,9 @@ parameters bound by Spark rather than pasted into the text.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -18,15 +20,55 @@ from pyspark.sql import functions as F
 from anchorage.operators.anchor import ANCHOR_TABLES, COLUMN_TYPES, TABLE_ORDER
 
 
+# Says in which folder a replaced table now lies; a replacement adds its rows in one write.
+VERSIONS_TABLE = "Table_Versions"
+# Tables written at once; each is its own Spark job.
+REPLACE_THREADS = 8
+
+
 class Warehouse:
-    """A set of named Parquet tables below ``root``."""
+    """A set of named Parquet tables below ``root``.
+
+    A table lies in the folder of its name until ``replace_tables`` puts a new
+    version beside it.  Versions are looked up when the object is made.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._folders = self._latest_folders()
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return f"{self.root}/{self._folders.get(name, name)}"
+
+    def _latest_folders(self) -> dict[str, str]:
+        try:
+            versions = self.spark.read.parquet(f"{self.root}/{VERSIONS_TABLE}")
+        except AnalysisException:
+            return {}
+        return {r["table_name"]: r["folder"] for r in versions.groupBy("table_name")
+                .agg(F.max_by("folder", "version").alias("folder")).collect()}
+
+    def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables at once, also by what was computed from them.
+
+        All new versions are written beside the old ones first; then one small
+        write makes them current together.  A run stopped before that leaves the
+        old tables in use, and no stored row is lost at any point.  The earlier
+        folders stay until somebody removes them.
+        """
+        def write(name: str, df: DataFrame) -> None:
+            self.conform(name, df).write.parquet(f"{self.root}/{folders[name]}")
+
+        run = uuid.uuid4().hex[:12]
+        folders = {name: f"{name}-{run}" for name in tables}
+        with ThreadPoolExecutor(max_workers=REPLACE_THREADS) as pool:
+            for done in [pool.submit(write, name, df) for name, df in tables.items()]:
+                done.result()
+        rows = self.spark.createDataFrame(list(folders.items()), "table_name string, folder string")
+        (rows.coalesce(1).withColumn("version", F.unix_micros(F.current_timestamp()))
+         .write.mode("append").parquet(f"{self.root}/{VERSIONS_TABLE}"))
+        self._folders |= folders
 
     # -- schema -------------------------------------------------------------
 

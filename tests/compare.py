@@ -23,6 +23,8 @@ def _norm(v):
         return v
     if isinstance(v, (int, decimal.Decimal)) and not isinstance(v, bool):
         return int(v) if int(v) == v else float(v)
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, dt.datetime):
