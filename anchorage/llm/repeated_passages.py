@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +29,10 @@ from anchorage.session import saved
 PIECE, LONG_PIECE = 16, 32
 # Texts are worked on in stretches of so many bytes, and chunks hold so many strings at most.
 STRETCH, LONGEST_CHUNK = 1_000_000, 64
+# Texts are read in portions of so many bytes, or one text if that is longer.
+PORTION = 8_000_000
 # Text handled by one task of the first pass, and bytes of chunks by one of the second.
-ANCHOR_BYTES, INDEX_BYTES = 128_000_000, 2_000_000
+ANCHOR_BYTES, INDEX_BYTES = 32_000_000, 1_000_000
 _LAST = np.iinfo(np.int64).max
 _ODD = [np.uint64(n) for n in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
@@ -73,6 +76,17 @@ def _stretches(text: bytes, width: int) -> Iterator[tuple[int, np.ndarray]]:
         yield start, np.frombuffer(text, np.uint8, min(STRETCH + width - 1, len(text) - start), start)
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, whose second column holds texts, cut so that memory does not follow their size."""
+    for batch in batches:
+        sizes = pa.compute.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // PORTION
+        bounds = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), batch.num_rows]
+        for start, end in zip(bounds, bounds[1:], strict=False):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
 def gathered(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The slices of ``text`` one after another."""
     ends = np.cumsum(lengths)
@@ -197,7 +211,7 @@ def _by_group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _shared_anchors(texts: DataFrame, width: int, tasks: int) -> DataFrame:
     """``text_key, anchors``: for every text, those of its anchors that other texts have too."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _portions(batches):
             pairs = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 found = [anchored_runs(part, width)[0] for _, part in _stretches((text.as_py() or "").encode(), width)]
@@ -252,7 +266,7 @@ def _earlier_strings(texts: DataFrame, width: int, tasks: int) -> DataFrame:
     ranges = "text_key long, starts array<long>, ends array<long>"
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _portions(batches):
             parts = []
             for row, (text, anchors) in enumerate(zip(batch.column(1), batch.column(3), strict=True)):
                 wanted = np.unique(anchors.values.to_numpy())
