@@ -371,12 +371,13 @@ def remove_repeated_passages(docs: DataFrame, *, width: int = 50) -> DataFrame:
          "document": F.coalesce("doc_id", F.lit(_LAST))})
     firsts = saved(texts.groupBy("text_key", "n_bytes").agg(F.min("document").alias("first")), "distinct-texts")
     total = firsts.agg(F.sum("n_bytes")).first()[0] or 0
-    shared = saved(_shared_anchors(texts.where(F.col("n_bytes") >= width), width, 1 + total // ANCHOR_BYTES),
-                   "shared-anchors")
+    # No fewer tasks than the session's shuffles have, so that small inputs are spread like large ones.
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + total // ANCHOR_BYTES)
+    shared = saved(_shared_anchors(texts.where(F.col("n_bytes") >= width), width, tasks), "shared-anchors")
     chunk_bytes = (shared.agg(F.sum(F.size("anchors"))).first()[0] or 0) * (width + LONGEST_CHUNK // 4)
     sources = texts.join(firsts.where(F.col("n_bytes") >= width).join(shared, "text_key"), ["text_key", "n_bytes"])
-    earlier = saved(_earlier_strings(sources.where("document = first"), width, 1 + chunk_bytes // INDEX_BYTES),
-                    "earlier-strings")
+    earlier = saved(_earlier_strings(sources.where("document = first"), width,
+                                     max(tasks, 1 + chunk_bytes // INDEX_BYTES)), "earlier-strings")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
