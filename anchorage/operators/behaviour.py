@@ -1,4 +1,4 @@
-"""What users search: sessions, surges, regional interest, recommendations and near misses of phrases."""
+"""What users search: sessions, next searches, surges, regional interest, recommendations and near misses of phrases."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from anchorage.operators.graph_algos import cooccurrence_counts
 from anchorage.operators.joins import broadcast_if_small
+from anchorage.operators.quality import dedupe_requests
 from anchorage.operators.trends import _distinct_phrases, daily_trend_requests, unmatched_search_texts
 from anchorage.session import saved
 
@@ -57,6 +58,31 @@ def request_sessions(phrases: DataFrame, requests: DataFrame, gap_seconds: int =
     return spans.join(touched, ["user_id", "session"]).drop("session")
 
 
+def next_searches(requests: DataFrame, k: int = 5, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """For each text, the ``k`` texts that most users search right after it, within ``gap_seconds``.
+
+    Searches are put in order within one slot of that length; the first search of
+    the next slot joins at the end, since the last one's follower can only be
+    that.  So no task has to sort all searches of a very active user.
+    """
+    gap = gap_seconds * 1_000_000
+    dated = (dedupe_requests(requests).where(F.col("text").isNotNull() & F.col("request_date").isNotNull())
+             .select("user_id", "request_id", "text", _micros(F.col("request_date")).alias("at"))
+             .withColumn("slot", F.floor(F.col("at") / F.lit(gap))))
+    first = (dated.groupBy("user_id", "slot").agg(F.min(F.struct("at", "request_id", "text")).alias("row"))
+             .select("user_id", "row.request_id", "row.text", "row.at", (F.col("slot") - 1).alias("slot")))
+    in_order = Window.partitionBy("user_id", "slot").orderBy("at", "request_id")
+    # The search from the next slot comes last and has no follower here.
+    steps = (dated.unionByName(first)
+             .select("user_id", "text", "at", F.lead("text").over(in_order).alias("next_text"),
+                     F.lead("at").over(in_order).alias("next_at"))
+             .where((F.col("next_at") - F.col("at") < gap) & (F.col("next_text") != F.col("text"))))
+    most = Window.partitionBy("text").orderBy(F.col("users").desc(), "next_text")
+    return (steps.groupBy("text", "next_text").agg(F.count_distinct("user_id").alias("users"))
+            .withColumn("rank", F.row_number().over(most)).where(F.col("rank") <= k)
+            .select("text", "rank", "next_text", "users"))
+
+
 def trend_surges(phrases: DataFrame, requests: DataFrame) -> DataFrame:
     """Days on which a trend had more requests than the mean of the seven days before plus three deviations.
 

@@ -67,3 +67,20 @@ def mart_counts_by_snapshot(requests: DataFrame, t: Tables, phrases: DataFrame,
     return (filled.where(F.col("cum") > 0)
             .select(F.col("day").alias("snapshot_date"), "trend_id", "region_id",
                     (F.col("cum") * F.col("mult")).cast("bigint").alias("request_count")))
+
+
+def tie_spans(tie: DataFrame, key: str, value: str) -> DataFrame:
+    """``key, value, valid_from, valid_until``: the spans of time in which each pair of an appended tie held.
+
+    A load holds from its ``load_date`` until the next one, the last for good
+    (``valid_until`` is null).  Spans of loads that follow each other are one, so
+    loading an unchanged tie again changes nothing.  A load without any row
+    leaves no trace in the tie and is not seen.
+    """
+    loads = tie.agg(F.array_sort(F.collect_set("load_date"))).scalar()
+    in_order = Window.partitionBy(key, value).orderBy("load_no")
+    return (tie.select(key, value, F.array_position(loads, F.col("load_date")).cast("int").alias("load_no")).distinct()
+            .withColumn("run", F.col("load_no") - F.row_number().over(in_order))
+            .groupBy(key, value, "run").agg(F.min("load_no").alias("first"), F.max("load_no").alias("last"))
+            .select(key, value, F.get(loads, F.col("first") - 1).alias("valid_from"),
+                    F.get(loads, F.col("last")).alias("valid_until")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorage.functions import scalars as S
-from anchorage.operators import behaviour, graph_algos, learning, quality, trends
+from anchorage.operators import behaviour, graph_algos, learning, quality, reach, trends
 from anchorage.operators.anchor import project_rename as rename_columns, stamp_load_date as stamp
 from anchorage.operators.joins import broadcast_if_small
 from anchorage.operators.ordering import with_row_number
@@ -186,6 +186,11 @@ def request_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.request_sessions(t.phrases, t.requests)
 
 
+def next_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each text, the five texts that most users search right after it."""
+    return behaviour.next_searches(_t(spark, data_dir).requests)
+
+
 def trend_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a trend was searched far more than in the week before."""
     t = _t(spark, data_dir)
@@ -198,6 +203,12 @@ def regional_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.regional_interest(t.phrases, t.requests, t.user_regions)
 
 
+def publish_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart as open data: no figure and no text stands for fewer than ten people."""
+    t = _t(spark, data_dir)
+    return reach.publishable_mart(t.phrases, t.requests, t.user_regions)
+
+
 def recommend_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five trends per user that users with the same trends search and they have not."""
     return behaviour.recommend_trends(_reach_pairs(spark, data_dir))

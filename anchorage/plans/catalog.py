@@ -47,6 +47,8 @@ REPORTS: dict[str, Report] = {
     "load_snapshot_days": W.load_snapshot_days,
     "compact_warehouse": W.compact_warehouse,
     "erase_users": W.erase_users,
+    "load_with_quarantine": W.load_with_quarantine,
+    "trend_reach_by_period": W.trend_reach_by_period,
     "append_table": W.append_table,
     "run_sql": W.run_sql,
     "run_sql_file": W.run_sql_file,
@@ -85,8 +87,10 @@ REPORTS: dict[str, Report] = {
     "trend_components": A.trend_components,
     "user_trend_rank": A.user_trend_rank,
     "request_sessions": A.request_sessions,
+    "next_searches": A.next_searches,
     "trend_surges": A.trend_surges,
     "regional_interest": A.regional_interest,
+    "publish_mart": A.publish_mart,
     "recommend_trends": A.recommend_trends,
     "suggest_phrases": A.suggest_phrases,
     "predict_user_gender": A.predict_user_gender,

@@ -468,6 +468,70 @@ SELECT text, arg_min(phrase, (distance, encode(phrase))) AS phrase, min(distance
 FROM near GROUP BY text
 """
 
+NEXT_SEARCHES_SQL = f"""
+WITH steps AS (
+  SELECT user_id, text, request_date, lead(text) OVER w AS next_text, lead(request_date) OVER w AS next_date
+  FROM ({FIRST_EXTRACTIONS_SQL}) WHERE text IS NOT NULL AND request_date IS NOT NULL
+  WINDOW w AS (PARTITION BY user_id ORDER BY request_date, request_id)),
+counted AS (
+  SELECT text, next_text, count(DISTINCT user_id) AS users FROM steps
+  WHERE next_date - request_date < INTERVAL 30 MINUTE AND next_text <> text GROUP BY text, next_text)
+SELECT text, row_number() OVER (PARTITION BY text ORDER BY users DESC, next_text) AS rank, next_text, users
+FROM counted QUALIFY rank <= 5
+"""
+
+QUARANTINE_REASONS_SQL = """
+WITH good_users AS (SELECT user_id FROM site_users WHERE gender IN ('Male', 'Female')),
+good_trends AS (SELECT trend_id FROM search_trends WHERE status IN ('active', 'inactive')),
+faults AS (
+  SELECT 'site_users' AS source_table, user_id AS id, 'gender' AS reason FROM site_users
+  WHERE gender IS NULL OR gender NOT IN ('Male', 'Female')
+  UNION ALL SELECT 'search_trends', trend_id, 'status' FROM search_trends
+  WHERE status IS NULL OR status NOT IN ('active', 'inactive')
+  UNION ALL SELECT 'trend_phrases', trend_id, 'text' FROM trend_phrases WHERE text IS NULL
+  UNION ALL SELECT 'trend_phrases', trend_id, 'trend_id' FROM trend_phrases p
+  WHERE NOT EXISTS (SELECT 1 FROM good_trends g WHERE g.trend_id = p.trend_id)
+  UNION ALL SELECT 'user_regions', user_id, 'user_id' FROM user_regions l
+  WHERE NOT EXISTS (SELECT 1 FROM good_users g WHERE g.user_id = l.user_id)
+  UNION ALL SELECT 'user_regions', user_id, 'region_id' FROM user_regions l
+  WHERE NOT EXISTS (SELECT 1 FROM geo_regions g WHERE g.region_id = l.region_id)
+  UNION ALL SELECT 'search_requests', request_id, 'text' FROM search_requests WHERE text IS NULL
+  UNION ALL SELECT 'search_requests', request_id, 'request_date' FROM search_requests WHERE request_date IS NULL
+  UNION ALL SELECT 'search_requests', request_id, 'user_id' FROM search_requests r
+  WHERE NOT EXISTS (SELECT 1 FROM good_users g WHERE g.user_id = r.user_id))
+SELECT source_table, id, reason, count(*) AS bad_rows FROM faults GROUP BY ALL
+"""
+
+PUBLISHABLE_MART_SQL = """
+WITH facts AS (
+  SELECT DISTINCT p.trend_id, l.region_id, r.user_id, r.request_id, r.text
+  FROM search_requests r JOIN trend_phrases p ON p.text = r.text JOIN user_regions l ON l.user_id = r.user_id),
+sizes AS (SELECT trend_id, region_id, count(DISTINCT user_id) AS users FROM facts GROUP BY ALL),
+pooled AS (
+  SELECT f.trend_id, count(DISTINCT f.user_id) AS users FROM facts f JOIN sizes s USING (trend_id, region_id)
+  WHERE s.users < 10 GROUP BY f.trend_id),
+joining AS (
+  SELECT s.trend_id, s.region_id FROM sizes s JOIN pooled p ON p.trend_id = s.trend_id AND p.users < 10
+  WHERE s.users >= 10
+  QUALIFY row_number() OVER (PARTITION BY s.trend_id ORDER BY s.users, s.region_id DESC) = 1),
+grouped AS (
+  SELECT f.trend_id, CASE WHEN s.users >= 10 AND j.region_id IS NULL THEN f.region_id END AS region_id,
+         f.user_id, f.request_id, f.text
+  FROM facts f JOIN sizes s ON s.trend_id = f.trend_id AND s.region_id = f.region_id
+  LEFT JOIN joining j ON j.trend_id = f.trend_id AND j.region_id = f.region_id),
+texts AS (
+  SELECT trend_id, region_id, text, count(DISTINCT request_id) AS requests FROM grouped
+  GROUP BY trend_id, region_id, text
+  HAVING count(DISTINCT user_id) >= 10
+  QUALIFY row_number() OVER (PARTITION BY trend_id, region_id ORDER BY count(DISTINCT request_id) DESC, text) <= 5),
+lists AS (SELECT trend_id, region_id, list(text ORDER BY requests DESC, text) AS top_texts FROM texts GROUP BY ALL),
+totals AS (
+  SELECT trend_id, region_id, count(DISTINCT user_id) AS users, count(DISTINCT request_id) AS requests
+  FROM grouped GROUP BY ALL HAVING count(DISTINCT user_id) >= 10)
+SELECT t.trend_id, t.region_id, t.users, t.requests, coalesce(l.top_texts, []) AS top_texts
+FROM totals t LEFT JOIN lists l ON l.trend_id = t.trend_id AND l.region_id IS NOT DISTINCT FROM t.region_id
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "resolve_contains": PHRASE_REQUEST_PAIRS_SQL,
     "join_trend_facts": TREND_FACTS_SQL,
@@ -528,6 +592,9 @@ REFERENCE_SQL: dict[str, str] = {
     "regional_interest": REGIONAL_INTEREST_SQL,
     "recommend_trends": RECOMMEND_TRENDS_SQL,
     "suggest_phrases": SUGGEST_PHRASES_SQL,
+    "next_searches": NEXT_SEARCHES_SQL,
+    "load_with_quarantine": QUARANTINE_REASONS_SQL,
+    "publish_mart": PUBLISHABLE_MART_SQL,
     "unmatched_search_texts": UNMATCHED_TEXTS_SQL,
     "approx_top_texts": HEAVY_TEXTS_SQL,
     "related_trends": RELATED_TRENDS_SQL,

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from anchorage.functions.scalars import load_stamp, timestamp_literal
 from anchorage.operators.anchor import REQUEST_TABLES, TABLE_ORDER, decompose, tagged_union, typed_dataset
+from anchorage.operators.reach import reach_by_period
 from anchorage.plans import upkeep
-from anchorage.plans.jobs import build_trends_mart, load_request_day, load_warehouse as load_job
+from anchorage.plans.jobs import add_to_reach, build_trends_mart, load_request_day, load_warehouse as load_job
+from anchorage.plans.quarantine import load_with_quarantine as quarantine_job
 from anchorage.plans.reports import AS_OF, LOAD_TS, phrases
 from anchorage.session import run_dir
 from anchorage.sources.tables import load_search_tables, snapshot_datasets
@@ -147,6 +149,20 @@ def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed
 
 
+def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The good rows loaded, the bad ones put aside; how many of each id are bad, and why."""
+    return quarantine_job(load_search_tables(spark, data_dir), _warehouse(spark, "warehouse"), LOAD_TS)
+
+
+def trend_reach_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users a trend reached in 1, 7 and 28 days, from daily summaries to which the last snapshot is added by itself."""
+    wh = _warehouse(spark, "warehouse")
+    t = load_search_tables(spark, data_dir)
+    newest = F.col("snapshot_date").eqNullSafe(t.requests.agg(F.max("snapshot_date")).scalar())
+    add_to_reach(wh, t.phrases, t.requests.where(~newest))
+    return reach_by_period(add_to_reach(wh, t.phrases, t.requests.where(newest)))
+
+
 def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lives appended twice (the second time with its columns in another order) and once empty."""
     wh = _warehouse(spark, "warehouse")
