@@ -208,6 +208,35 @@ def _by_group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, first, np.diff(np.concatenate([first, [len(keys)]])).astype(np.int64)
 
 
+def _by_text_bucket(keys: np.ndarray, buckets: int, **values: np.ndarray) -> pa.Table:
+    """One row per bucket of texts with what was found of them: ``bucket, keys`` and each of ``values``.
+
+    So a task returns no more rows than there are buckets, however many texts it found something of.
+    """
+    to = keys.astype(np.int64).view(np.uint64) % np.uint64(buckets)
+    order, first, sizes = _by_group(to)
+    return pa.table({"bucket": pa.array(to[order][first].astype(np.int32)), "keys": _lists(keys[order], sizes)}
+                    | {name: _lists(v[order], sizes) for name, v in values.items()})
+
+
+def _by_text(found: DataFrame) -> DataFrame:
+    """``text_key`` and the other lists of ``found``, the rows of ``_by_text_bucket``, for each text."""
+    names = [c for c in found.columns if c not in ("bucket", "keys")]
+
+    def gather(table: pa.Table) -> pa.Table:
+        def column(name: str) -> np.ndarray:
+            return table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+
+        keys = column("keys")
+        order, first, sizes = _by_group(keys)
+        return pa.table({"text_key": pa.array(keys[order][first], pa.int64())}
+                        | {name: _lists(column(name)[order], sizes) for name in names})
+
+    types = dict(found.dtypes)
+    return found.groupBy("bucket").applyInArrow(
+        gather, ", ".join(["text_key long", *(f"{name} {types[name]}" for name in names)]))
+
+
 def _shared_anchors(texts: DataFrame, width: int, tasks: int) -> DataFrame:
     """``text_key, anchors``: for every text, those of its anchors that other texts have too."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,14 +277,13 @@ def _shared_anchors(texts: DataFrame, width: int, tasks: int) -> DataFrame:
                 a, k = a[order], k[order]
             anchors.append(a)
             keys.append(k)
-        a, k = np.concatenate(anchors).astype(np.int32), np.concatenate(keys).astype(np.int64)
-        order, first, sizes = _by_group(k)
-        return pa.table({"text_key": pa.array(k[order][first]), "anchors": _lists(a[order], sizes)})
+        return _by_text_bucket(np.concatenate(keys).astype(np.int64), tasks,
+                               anchors=np.concatenate(anchors).astype(np.int32))
 
-    return (texts.select("text_key", "text")
-            .mapInArrow(send, "task int, known boolean, anchors array<int>, keys array<long>")
-            .groupBy("task").applyInArrow(meet, "text_key long, anchors array<int>")
-            .groupBy("text_key").agg(F.array_distinct(F.flatten(F.collect_list("anchors"))).alias("anchors")))
+    return _by_text(texts.select("text_key", "text")
+                    .mapInArrow(send, "task int, known boolean, anchors array<int>, keys array<long>")
+                    .groupBy("task").applyInArrow(meet, "bucket int, keys array<long>, anchors array<int>")
+                    ).withColumn("anchors", F.array_distinct("anchors"))
 
 
 def _earlier_strings(texts: DataFrame, width: int, tasks: int) -> DataFrame:
@@ -263,8 +291,6 @@ def _earlier_strings(texts: DataFrame, width: int, tasks: int) -> DataFrame:
 
     ``texts`` has ``text_key, text, document`` and the ``anchors`` that other texts share.
     """
-    ranges = "text_key long, starts array<long>, ends array<long>"
-
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _portions(batches):
             parts = []
@@ -331,16 +357,12 @@ def _earlier_strings(texts: DataFrame, width: int, tasks: int) -> DataFrame:
             begin = starts[chunk[opens]]
             result.append((keys[chunk[opens]], begin + place[opens], begin + place[closes] + 1))
         keys, starts, ends = map(np.concatenate, zip(*result, strict=True))
-        order, first, sizes = _by_group(keys)
-        return pa.table({"text_key": pa.array(keys[order][first], pa.int64()), "starts": _lists(starts[order], sizes),
-                         "ends": _lists(ends[order], sizes)})
-
-    return (texts.select("text_key", "text", "document", "anchors")
-            .mapInArrow(send, "task int, known boolean, chunks binary, lengths array<long>, keys array<long>, "
-                              "documents array<long>, starts array<long>")
-            .groupBy("task").applyInArrow(search, ranges)
-            .groupBy("text_key").agg(F.flatten(F.collect_list("starts")).alias("starts"),
-                                     F.flatten(F.collect_list("ends")).alias("ends")))
+        return _by_text_bucket(keys, tasks, starts=starts, ends=ends)
+
+    return _by_text(texts.select("text_key", "text", "document", "anchors")
+                    .mapInArrow(send, "task int, known boolean, chunks binary, lengths array<long>, keys array<long>, "
+                                      "documents array<long>, starts array<long>")
+                    .groupBy("task").applyInArrow(search, "bucket int, keys array<long>, starts array<long>, ends array<long>"))
 
 
 def cut_text(text: bytes, starts: np.ndarray, ends: np.ndarray, width: int) -> tuple[bytes, int]:
