@@ -82,24 +82,38 @@ def _template_shares(branches: DataFrame, prior_weight: float) -> DataFrame:
         lambda share, step: (step["b"] + prior_weight * share) / (step["n"] + prior_weight)).alias("prior"))
 
 
+def _side(n: Column, b: Column, other_n: Column, other_b: Column, similar_z: float) -> Column:
+    """1 if ``b`` of ``n`` is a higher share than ``other_b`` of ``other_n``, -1 if a lower one, else 0.
+
+    A two-proportion z-test tells; without others the answer is 0.
+    """
+    some = F.nullif(other_n, F.lit(0))
+    pooled = (b + other_b) / (n + other_n)
+    apart = b / n - other_b / some
+    return F.when(F.abs(apart) > similar_z * F.sqrt(pooled * (1 - pooled) * (1 / n + 1 / some)),
+                  F.signum(apart)).otherwise(F.lit(0.0))
+
+
 def _merged_siblings(branches: DataFrame, similar_z: float) -> DataFrame:
     """``host, template, n, b``: labelled and blocked pages of each labelled branch and the siblings merged with it.
 
-    A two-proportion z-test tells whether a branch is blocked more or less
-    often than its labelled siblings, or neither; those of one kind are merged.
+    Siblings are parted into those blocked more often, less often and about as
+    often as the others.  Within such a kind, branches are merged with the one
+    that has most labelled pages, unless they differ from it: those stand alone.
     """
-    labelled = (branches.where("labelled > 0")
+    n, b = F.col("labelled"), F.col("blocked")
+    labelled = (branches.where(n > 0)
                 .withColumn("above", F.coalesce(F.get("line", F.size("line") - 2), F.lit(""))))
-    families = labelled.groupBy("host", "above").agg(F.sum("labelled").alias("all_labelled"),
-                                                     F.sum("blocked").alias("all_blocked"))
-    others = F.col("all_labelled") - F.col("labelled")
-    pooled = F.col("all_blocked") / F.col("all_labelled")
-    apart = F.col("blocked") / F.col("labelled") - (F.col("all_blocked") - F.col("blocked")) / F.nullif(others, F.lit(0))
-    noise = F.sqrt(pooled * (1 - pooled) * (1 / F.col("labelled") + 1 / F.nullif(others, F.lit(0))))
-    sided = (labelled.join(families, ["host", "above"])
-             .withColumn("side", F.when(F.abs(apart) > similar_z * noise, F.signum(apart)).otherwise(F.lit(0.0))))
-    merged = sided.groupBy("host", "above", "side").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("b"))
-    return sided.join(merged, ["host", "above", "side"]).select("host", "template", "n", "b")
+    families = labelled.groupBy("host", "above").agg(F.sum(n).alias("all_n"), F.sum(b).alias("all_b"))
+    kinds = (labelled.join(families, ["host", "above"])
+             .withColumn("kind", _side(n, b, F.col("all_n") - n, F.col("all_b") - b, similar_z)))
+    largest = kinds.groupBy("host", "above", "kind").agg(F.max(F.struct("labelled", "blocked")).alias("largest"))
+    group = ["host", "above", "kind", "alone"]
+    differs = _side(n, b, F.col("largest.labelled"), F.col("largest.blocked"), similar_z) != 0
+    grouped = (kinds.join(largest, ["host", "above", "kind"])
+               .withColumn("alone", F.when(differs, F.col("template")).otherwise("")))
+    merged = grouped.groupBy(group).agg(F.sum(n).alias("n"), F.sum(b).alias("b"))
+    return grouped.join(merged, group).select("host", "template", "n", "b")
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], *, prior_weight: float = 10.0,
