@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorage.functions import scalars as S
-from anchorage.operators import behaviour, graph_algos, learning, quality, reach, trends
+from anchorage.operators import behaviour, discovery, graph_algos, learning, quality, reach, trends
 from anchorage.operators.anchor import project_rename as rename_columns, stamp_load_date as stamp
 from anchorage.operators.joins import broadcast_if_small
 from anchorage.operators.ordering import with_row_number
@@ -220,6 +220,12 @@ def suggest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.suggest_phrases(t.phrases, t.requests)
 
 
+def discover_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of similar searches that no trend covers yet, to propose as new trends."""
+    t = _t(spark, data_dir)
+    return discovery.discover_trends(t.phrases, t.requests)
+
+
 # -- models -------------------------------------------------------------------------
 
 

@@ -93,6 +93,7 @@ REPORTS: dict[str, Report] = {
     "publish_mart": A.publish_mart,
     "recommend_trends": A.recommend_trends,
     "suggest_phrases": A.suggest_phrases,
+    "discover_trends": A.discover_trends,
     "predict_user_gender": A.predict_user_gender,
     "forecast_trend_requests": A.forecast_trend_requests,
 }
