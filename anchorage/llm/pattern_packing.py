@@ -24,7 +24,7 @@ from anchorage.llm.byte_tokens import vocabulary_text, worker_tokens
 from anchorage.session import saved
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-                "class int, chunk long, place long")
+                "class int, chunk long, place long, input_ids array<int>")
 
 
 def best_pattern(prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -124,7 +124,7 @@ class Slots:
 
 
 def token_pieces(docs: DataFrame, *, length: int, unit: int, end_id: int, vocabulary: str) -> DataFrame:
-    """Each document's ids and ``end_id``, cut into full sequences and a rest, with the checksum of every piece.
+    """Each document's ids and ``end_id``, cut into full sequences and a rest, with the ids and checksum of every piece.
 
     ``class`` is the piece's length in units, rounded up; ``place`` numbers the
     pieces of one class within their ``chunk``, the task that made them.
@@ -135,11 +135,12 @@ def token_pieces(docs: DataFrame, *, length: int, unit: int, end_id: int, vocabu
         tokens, chunk = worker_tokens(vocabulary), TaskContext.get().partitionId()
         seen = np.zeros(length // unit + 1, np.int64)
         for batch in batches:
-            rows = []
+            rows, texts_ids = [], []
             for doc_id, encoded in zip(batch.column(0).to_pylist(), tokens.encode(
                     x.as_py() for x in batch.column(1)), strict=True):
                 ids = encoded + end
                 n = len(ids) // 4
+                texts_ids.append(ids)
                 for start in range(0, n, length):
                     piece = ids[4 * start:4 * (start + length)]
                     size = -(-len(piece) // (4 * unit))
@@ -147,7 +148,10 @@ def token_pieces(docs: DataFrame, *, length: int, unit: int, end_id: int, vocabu
                     seen[size] += 1
             columns = list(zip(*rows, strict=True)) or [[]] * 8
             types = [pa.int64()] * 5 + [pa.int32()] + [pa.int64()] * 2
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+            # Pieces follow each other without gaps, so their lengths cut the joined ids.
+            bounds = np.concatenate([[0], np.cumsum(columns[2], dtype=np.int64)]).astype(np.int32)
+            input_ids = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(texts_ids), "<i4"))
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(columns, types, strict=True)), input_ids],
                                              [f.split()[0] for f in PIECE_SCHEMA.split(", ")])
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECE_SCHEMA)
@@ -157,10 +161,10 @@ def pack_by_patterns(docs: DataFrame, *, length: int = 2048, unit: int = 16, end
                      vocabulary: str | None = None) -> DataFrame:
     """A place in a sequence of at most ``length`` tokens for every piece of every document.
 
-    Returns ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id,
-    offset``: the piece holds the document's ids from ``start`` on and lies at
-    ``offset`` of its sequence, without gaps.  Each document ends with
-    ``end_id``; a null or empty text is that id alone.  Pieces count in units of
+    Returns ``doc_id, start, length, ids_crc32, doc_tokens, input_ids,
+    sequence_id, offset``: ``input_ids`` are the document's ids from ``start``
+    on and lie at ``offset`` of their sequence, without gaps, so the pieces of a
+    sequence in this order are its tokens.  Each document ends with ``end_id``; a null or empty text is that id alone.  Pieces count in units of
     ``unit`` tokens when patterns are chosen, which bounds the padding lost to
     rounding.  An empty table gives no piece; repeated rows are packed as often
     as they occur.
@@ -176,22 +180,19 @@ def pack_by_patterns(docs: DataFrame, *, length: int = 2048, unit: int = 16, end
         demand[row["class"] - 1] = row["pieces"]
     slots = Slots(*whole_patterns(demand))
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            classes = batch.column("class").to_numpy()
-            ranks = batch.column("rank").to_numpy()
-            sequence, slot = np.zeros(len(classes), np.int64), np.zeros(len(classes), np.int64)
-            for size in np.unique(classes):
-                own = classes == size
-                sequence[own], slot[own] = slots.place(int(size), ranks[own])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(sequence), pa.array(slot)],
-                                             [*batch.schema.names[:5], "sequence_id", "slot"])
-
-    piece = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    def assign(classes: pa.Array, ranks: pa.Array) -> pa.Array:
+        sizes, ranked = classes.to_numpy(), ranks.to_numpy()
+        sequence, slot = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
+        for size in np.unique(sizes):
+            own = sizes == size
+            sequence[own], slot[own] = slots.place(int(size), ranked[own])
+        return pa.StructArray.from_arrays([pa.array(sequence), pa.array(slot)], ["sequence_id", "slot"])
+
+    piece = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "input_ids"]
+    place = F.arrow_udf(assign, "struct<sequence_id:long,slot:long>")
     placed = (pieces.join(before, ["class", "chunk"])
-              .select(*piece, "class", (F.col("before") + F.col("place")).alias("rank"))
-              .mapInArrow(assign, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-                                  "sequence_id long, slot long"))
+              .select(*piece, place("class", F.col("before") + F.col("place")).alias("at"))
+              .select(*piece, "at.sequence_id", "at.slot"))
     earlier = Window.partitionBy("sequence_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     return placed.select(*piece, "sequence_id",
                          F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("offset"))
