@@ -10,7 +10,7 @@ from compare import duck
 from data_folders import data_dir
 from pyspark.sql import functions as F
 
-from anchorage.operators import graph_algos, joins, learning, trends
+from anchorage.operators import graph_algos, joins, learning, quality, trends
 from anchorage.plans import analysis_reports as A
 from anchorage.plans.reference_sql import TREND_FACTS_SQL
 
@@ -196,3 +196,11 @@ def test_novelty_equals_brute_force(spark):
     got = {(r.trend_id, r.day): (r.requesters, r.new_requesters, r.novelty)
            for r in trends.trend_novelty(phrases, requests).collect()}
     assert got == {k: (n, new, new / n) for k, (n, new) in expected.items()}
+
+
+def test_stacked_batches_are_one_scan(spark, scratch):
+    rows = spark.range(60).selectExpr("id", "id % 7 AS batch_no", "if(id = 3, null, 'made up') AS text")
+    rows.unionAll(rows).write.partitionBy("batch_no").parquet(f"{scratch}/batches")
+    stacked = quality.union_batches(spark, f"{scratch}/batches", rows.schema)
+    assert stacked.columns == rows.columns and stacked.exceptAll(rows.unionAll(rows)).isEmpty() and stacked.count() == 120
+    assert stacked._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
