@@ -198,6 +198,23 @@ def test_novelty_equals_brute_force(spark):
     assert got == {k: (n, new, new / n) for k, (n, new) in expected.items()}
 
 
+def test_pagerank_steps_do_not_touch_the_users_again(spark, monkeypatch):
+    sizes = []
+
+    def counted(df):
+        stored = session_cut(df)
+        sizes.append(stored.count())
+        return stored
+
+    session_cut = graph_algos.cut_lineage
+    monkeypatch.setattr(graph_algos, "cut_lineage", counted)
+    edges = spark.range(400).selectExpr("id AS user", "explode(array(id % 3, 3)) AS item", "1.0D AS weight")
+    for iterations in (4, 5):
+        sizes.clear()
+        found = graph_algos.bipartite_pagerank(edges, iterations=iterations).collect()
+        assert len(found) == 4 and sizes[-2:] == [4, 4] and sum(size > 16 for size in sizes) == 2
+
+
 def test_stacked_batches_are_one_scan(spark, scratch):
     rows = spark.range(60).selectExpr("id", "id % 7 AS batch_no", "if(id = 3, null, 'made up') AS text")
     rows.unionAll(rows).write.partitionBy("batch_no").parquet(f"{scratch}/batches")
