@@ -116,6 +116,12 @@ def test_mart_plan_has_no_python_and_no_cartesian_product(spark, scratch):
         assert bad not in plan
 
 
+def test_mart_joins_the_requests_only_once(spark, scratch):
+    """Summary and detail both start from stored counts that hold no single request any more."""
+    plan = R.trends_mart_typed(spark, write_tables(spark, scratch))._jdf.queryExecution().executedPlan().toString()
+    assert "n_own" in plan and "request_id" not in plan
+
+
 def test_ordered_results_are_numbered_in_sort_order(spark, scratch):
     root = write_tables(spark, scratch)
     rows = R.ordered_results(spark, root).collect()
