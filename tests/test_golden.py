@@ -122,6 +122,12 @@ def test_mart_joins_the_requests_only_once(spark, scratch):
     assert "n_own" in plan and "request_id" not in plan
 
 
+def test_mart_stores_no_row_per_user(spark, scratch):
+    """What the mart stores on its way is summed per region, so it does not grow with the users."""
+    plan = R.trends_mart_typed(spark, write_tables(spark, scratch))._jdf.queryExecution().executedPlan().toString()
+    assert "user_id" not in plan
+
+
 def test_ordered_results_are_numbered_in_sort_order(spark, scratch):
     root = write_tables(spark, scratch)
     rows = R.ordered_results(spark, root).collect()
