@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from anchorage.functions.scalars import age_years
 from anchorage.operators.facts import Tables, _count_by, _phrase_counts, text_user_counts
 from anchorage.operators.joins import broadcast_if_small
+from anchorage.session import saved
 
 
 def _distinct_phrases(phrases: DataFrame) -> DataFrame:
@@ -24,6 +25,10 @@ def _distinct_phrases(phrases: DataFrame) -> DataFrame:
     return broadcast_if_small(p.distinct())
 
 
+def _phrase_texts(phrases: DataFrame) -> DataFrame:
+    return broadcast_if_small(phrases.where(F.col("text").isNotNull()).select("text").distinct())
+
+
 def daily_trend_requests(phrases: DataFrame, requests: DataFrame) -> DataFrame:
     """Per trend and request day: pairs (repeats multiply) and distinct request ids."""
     per = (requests.where(F.col("text").isNotNull() & F.col("request_date").isNotNull())
@@ -58,16 +63,38 @@ def trend_novelty(phrases: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def trend_region_reach(phrases: DataFrame, requests: DataFrame, user_regions: DataFrame) -> DataFrame:
-    """Per trend and region: distinct users and distinct requests; repeats do not inflate either."""
-    rid_text = requests.where(F.col("text").isNotNull()).select("request_id", "text").distinct()
-    rid_user = requests.select("request_id", "user_id").distinct()
-    trend_rid = rid_text.join(_distinct_phrases(phrases), "text").select("trend_id", "request_id").distinct()
-    lives = user_regions.select("user_id", "region_id").distinct()
-    # Each input is distinct, so the fact rows are distinct (trend, request,
-    # user, region) tuples; one aggregate counts both distinct columns.
-    facts = trend_rid.join(rid_user, "request_id").join(lives, "user_id")
-    return facts.groupBy("trend_id", "region_id").agg(F.count_distinct("user_id").alias("users"),
-                                                      F.count_distinct("request_id").alias("requests"))
+    """Per trend and region: distinct users and distinct requests; repeats do not inflate either.
+
+    A request reaches the trends of all its texts in the regions of all its
+    users.  Requests with the same texts are counted together per region before
+    they are expanded to trends; only those of several users are compared by id.
+    """
+    wanted = _phrase_texts(phrases).withColumn("known", F.lit(True))
+    trends_of = _distinct_phrases(phrases)
+    lives = user_regions.where(F.col("region_id").isNotNull()).groupBy("user_id").agg(F.collect_set("region_id").alias("regions"))
+    per_request = (requests.where(F.col("request_id").isNotNull()).select("request_id", "user_id", "text")
+                   .join(wanted, "text", "left")
+                   .select("request_id", "user_id", F.when(F.col("known"), F.col("text")).alias("text"))
+                   .repartition("request_id").groupBy("request_id")
+                   .agg(F.array_sort(F.collect_set("text")).alias("texts"), F.collect_set("user_id").alias("users"))
+                   .where(F.size("texts") > 0))
+    facts = saved(per_request.select("texts", F.when(F.size("users") > 1, F.col("request_id")).alias("shared_id"),
+                                     F.explode("users").alias("user_id")).join(lives, "user_id"), "request-regions")
+
+    by_region = facts.select("texts", "shared_id", F.explode("regions").alias("region_id"))
+    counted = (by_region.where(F.col("shared_id").isNull()).groupBy("texts", "region_id").agg(F.count(F.lit(1)).alias("n"))
+               .unionByName(by_region.where(F.col("shared_id").isNotNull()).distinct()
+                            .groupBy("texts", "region_id").agg(F.count(F.lit(1)).alias("n")))
+               .groupBy("texts", "region_id").agg(F.sum("n").alias("n")))
+    in_trend = (counted.withColumn("text", F.explode("texts")).join(trends_of, "text")
+                .groupBy("trend_id", "region_id", "texts").agg(F.first("n").alias("n"))
+                .groupBy("trend_id", "region_id").agg(F.sum("n").alias("requests")))
+    # Users are dealt to tasks before their texts are expanded to trends.
+    reached = (facts.select("user_id", "regions", F.explode("texts").alias("text")).repartition("user_id")
+               .join(trends_of, "text").select("user_id", "regions", "trend_id").distinct()
+               .select("trend_id", F.explode("regions").alias("region_id"))
+               .groupBy("trend_id", "region_id").agg(F.count(F.lit(1)).alias("users")))
+    return reached.join(in_trend, ["trend_id", "region_id"]).select("trend_id", "region_id", "users", "requests")
 
 
 def unmatched_search_texts(phrases: DataFrame, requests: DataFrame) -> DataFrame:
