@@ -30,15 +30,31 @@ def _phrase_texts(phrases: DataFrame) -> DataFrame:
 
 
 def daily_trend_requests(phrases: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per trend and request day: pairs (repeats multiply) and distinct request ids."""
-    per = (requests.where(F.col("text").isNotNull() & F.col("request_date").isNotNull())
-           .select("text", F.to_date("request_date").alias("day"), "request_id")
-           .groupBy("text", "day", "request_id").agg(F.count(F.lit(1)).alias("n")))
-    pairs = (per.join(_phrase_counts(phrases), "text")
-             .groupBy("trend_id", "day", "request_id")
-             .agg(F.sum(F.col("n") * F.col("n_p")).alias("n")))
-    return (pairs.groupBy("trend_id", "day")
-            .agg(F.sum("n").alias("requests"), F.count(F.lit(1)).alias("distinct_request_ids")))
+    """Per trend and request day: pairs (repeats multiply) and distinct request ids.
+
+    Requests whose rows agree on day and text are counted per day and text, and
+    only these few counts are expanded to trends.  Requests with differing rows
+    are expanded one by one, as several of their texts may lead to one trend.
+    """
+    # Phrases go by number, so that no text is moved or compared.
+    numbers = saved(phrases.where(F.col("text").isNotNull()).select("text").distinct()
+                    .withColumn("phrase", F.monotonically_increasing_id()), "phrase-numbers")
+    trends_of = broadcast_if_small(_phrase_counts(phrases).join(numbers, "text").select("phrase", "trend_id", "n_p"))
+    rows = (requests.where(F.col("request_date").isNotNull()).join(broadcast_if_small(numbers), "text")
+            .select("request_id", F.to_date("request_date").alias("day"), "phrase").repartition("request_id"))
+    kinds = rows.groupBy("request_id").agg(F.min("day").alias("day"), F.max("day").alias("last_day"),
+                                           F.min("phrase").alias("phrase"), F.max("phrase").alias("last_phrase"),
+                                           F.count(F.lit(1)).alias("n"))
+    agree = (F.col("day") == F.col("last_day")) & (F.col("phrase") == F.col("last_phrase"))
+    # A null id is one id like any other.
+    same_id = F.col("request_id").eqNullSafe(F.col("mixed_id"))
+    alike = (kinds.where(agree).groupBy("day", "phrase").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("ids"))
+             .join(trends_of, "phrase").select("trend_id", "day", (F.col("n") * F.col("n_p")).alias("n"), "ids"))
+    mixed = (rows.join(kinds.where(~agree).select(F.col("request_id").alias("mixed_id")), same_id, "left_semi")
+             .join(trends_of, "phrase").groupBy("trend_id", "day", "request_id").agg(F.sum("n_p").alias("n"))
+             .select("trend_id", "day", "n", F.lit(1).cast("long").alias("ids")))
+    return (alike.unionByName(mixed).groupBy("trend_id", "day")
+            .agg(F.sum("n").alias("requests"), F.sum("ids").alias("distinct_request_ids")))
 
 
 def trend_novelty(phrases: DataFrame, requests: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -221,3 +222,16 @@ def test_stacked_batches_are_one_scan(spark, scratch):
     stacked = quality.union_batches(spark, f"{scratch}/batches", rows.schema)
     assert stacked.columns == rows.columns and stacked.exceptAll(rows.unionAll(rows)).isEmpty() and stacked.count() == 120
     assert stacked._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
+def shuffle_keys(df):
+    """The first two keys of every shuffle by key in the plan."""
+    return set(re.findall(r"hashpartitioning\((\w+)#\d+L?, (\w+)#", df._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_requests_are_counted_by_day_without_moving_their_texts(spark):
+    assert ("text", "day") not in shuffle_keys(A.daily_trend_requests(spark, data_dir("sf0.001")))
+
+
+def test_reach_does_not_move_a_request_once_per_trend(spark):
+    assert ("trend_id", "request_id") not in shuffle_keys(A.trend_region_reach(spark, data_dir("sf0.001")))
