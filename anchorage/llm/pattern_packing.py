@@ -5,7 +5,9 @@ filling patterns covers it with the fewest sequences; a knapsack dynamic
 program finds the next pattern worth adding from the program's prices.  The
 histogram has one entry per length class whatever the number of documents, so
 only the patterns are worked out in one place.  Pieces are then ranked within
-their class and take the slots of the patterns in order, in parallel.
+their class, shorter ones first, and take the slots of the patterns in order, in
+parallel.  The ranks also tell the lengths of a piece's neighbours, so its offset
+is worked out where it lies and no token has to move.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from anchorage.llm.byte_tokens import vocabulary_text, worker_tokens
 from anchorage.session import saved
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-                "class int, chunk long, place long, input_ids array<int>")
+                "chunk long, place long, input_ids array<int>")
 
 
 def best_pattern(prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -107,33 +109,58 @@ def whole_patterns(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Slots:
-    """Where the ranked pieces of every class go."""
+    """Where the ranked pieces of every class go.
+
+    ``lengths`` counts the pieces of every exact length from 0 on; a class holds ``unit`` lengths.
+    """
 
     patterns: np.ndarray
     uses: np.ndarray
-
-    def place(self, size: int, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``(sequence, slot)`` of the pieces of class ``size`` with these ranks, counted from 0."""
-        per_sequence = self.patterns[size - 1]
-        bounds = np.concatenate([[0], np.cumsum(per_sequence * self.uses)])
-        pattern = np.searchsorted(bounds, ranks, side="right") - 1
-        within, each = ranks - bounds[pattern], per_sequence[pattern]
-        first_sequence = np.concatenate([[0], np.cumsum(self.uses)])[pattern]
-        first_slot = np.cumsum(self.patterns[::-1], axis=0)[::-1][size - 1, pattern] - each
-        return first_sequence + within // each, first_slot + within % each
-
-
-def token_pieces(docs: DataFrame, *, length: int, unit: int, end_id: int, vocabulary: str) -> DataFrame:
+    lengths: np.ndarray
+    unit: int
+
+    def tokens_before(self, size: int, ranks: np.ndarray) -> np.ndarray:
+        """The total length of the pieces of class ``size`` that rank below ``ranks``; shorter pieces rank first."""
+        exact = np.arange((size - 1) * self.unit + 1, size * self.unit + 1)
+        counts = self.lengths[exact]
+        pieces, tokens = (np.concatenate([[0], np.cumsum(x)]) for x in (counts, counts * exact))
+        ranks = np.minimum(ranks, pieces[-1])
+        at = np.minimum(np.searchsorted(pieces, ranks, side="right") - 1, len(exact) - 1)
+        return tokens[at] + (ranks - pieces[at]) * exact[at]
+
+    def place(self, sizes: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``(sequence, offset)`` of pieces by their class and their rank in it, counted from 0.
+
+        A sequence holds its pieces by falling class, then by rising rank.
+        """
+        bounds = np.concatenate([np.zeros((len(self.patterns), 1), np.int64),
+                                 np.cumsum(self.patterns * self.uses, axis=1)], axis=1)
+        pattern = np.zeros(len(sizes), np.int64)
+        for size in np.unique(sizes):
+            own = sizes == size
+            pattern[own] = np.searchsorted(bounds[size - 1], ranks[own], side="right") - 1
+        # Which sequence of its pattern it is.
+        turn = (ranks - bounds[sizes - 1, pattern]) // self.patterns[sizes - 1, pattern]
+        offset = np.zeros(len(sizes), np.int64)
+        for size in np.flatnonzero(self.patterns.any(axis=1)) + 1:
+            each = self.patterns[size - 1, pattern]
+            at = np.flatnonzero((each > 0) & (sizes <= size))
+            first = bounds[size - 1, pattern[at]] + turn[at] * each[at]
+            end = np.where(sizes[at] == size, ranks[at], first + each[at])
+            offset[at] += self.tokens_before(size, end) - self.tokens_before(size, first)
+        return np.concatenate([[0], np.cumsum(self.uses)])[pattern] + turn, offset
+
+
+def token_pieces(docs: DataFrame, *, length: int, end_id: int, vocabulary: str) -> DataFrame:
     """Each document's ids and ``end_id``, cut into full sequences and a rest, with the ids and checksum of every piece.
 
-    ``class`` is the piece's length in units, rounded up; ``place`` numbers the
-    pieces of one class within their ``chunk``, the task that made them.
+    ``place`` numbers the pieces of one length within their ``chunk``, the task that made them.
     """
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, chunk = worker_tokens(vocabulary), TaskContext.get().partitionId()
-        seen = np.zeros(length // unit + 1, np.int64)
+        seen = np.zeros(length + 1, np.int64)
         for batch in batches:
             rows, texts_ids = [], []
             for doc_id, encoded in zip(batch.column(0).to_pylist(), tokens.encode(
@@ -143,15 +170,14 @@ def token_pieces(docs: DataFrame, *, length: int, unit: int, end_id: int, vocabu
                 texts_ids.append(ids)
                 for start in range(0, n, length):
                     piece = ids[4 * start:4 * (start + length)]
-                    size = -(-len(piece) // (4 * unit))
-                    rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), n, size, chunk, seen[size]))
+                    size = len(piece) // 4
+                    rows.append((doc_id, start, size, zlib.crc32(piece), n, chunk, seen[size]))
                     seen[size] += 1
-            columns = list(zip(*rows, strict=True)) or [[]] * 8
-            types = [pa.int64()] * 5 + [pa.int32()] + [pa.int64()] * 2
+            columns = list(zip(*rows, strict=True)) or [[]] * 7
             # Pieces follow each other without gaps, so their lengths cut the joined ids.
             bounds = np.concatenate([[0], np.cumsum(columns[2], dtype=np.int64)]).astype(np.int32)
             input_ids = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(texts_ids), "<i4"))
-            yield pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(columns, types, strict=True)), input_ids],
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), input_ids],
                                              [f.split()[0] for f in PIECE_SCHEMA.split(", ")])
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECE_SCHEMA)
@@ -169,30 +195,29 @@ def pack_by_patterns(docs: DataFrame, *, length: int = 2048, unit: int = 16, end
     rounding.  An empty table gives no piece; repeated rows are packed as often
     as they occur.
     """
-    pieces = saved(token_pieces(docs, length=length, unit=unit, end_id=end_id,
+    pieces = saved(token_pieces(docs, length=length, end_id=end_id,
                                 vocabulary=vocabulary or vocabulary_text("byte_bpe_50k.json")), "pieces")
-    # One row per task and class; ranks continue from one task's pieces to the next one's.
-    counts = pieces.groupBy("class", "chunk").agg(F.count("*").alias("pieces"))
-    order = Window.partitionBy("class").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select("class", "chunk", F.coalesce(F.sum("pieces").over(order), F.lit(0)).alias("before"))
-    demand = np.zeros(length // unit, np.int64)
-    for row in counts.groupBy("class").agg(F.sum("pieces").alias("pieces")).collect():
-        demand[row["class"] - 1] = row["pieces"]
-    slots = Slots(*whole_patterns(demand))
-
-    def assign(classes: pa.Array, ranks: pa.Array) -> pa.Array:
-        sizes, ranked = classes.to_numpy(), ranks.to_numpy()
-        sequence, slot = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
-        for size in np.unique(sizes):
-            own = sizes == size
-            sequence[own], slot[own] = slots.place(int(size), ranked[own])
-        return pa.StructArray.from_arrays([pa.array(sequence), pa.array(slot)], ["sequence_id", "slot"])
+    # Pieces of one length are ranked on from one task's to the next one's.
+    counts = saved(pieces.groupBy("length", "chunk").agg(F.count("*").alias("pieces")), "piece-counts")
+    lengths = np.zeros(length + 1, np.int64)
+    for row in counts.groupBy("length").agg(F.sum("pieces").alias("pieces")).collect():
+        lengths[row["length"]] = row["pieces"]
+    demand = lengths[1:].reshape(-1, unit).sum(axis=1)
+    slots = Slots(*whole_patterns(demand), lengths, unit)
+    # Pieces of the same class that are shorter.
+    shorter = np.concatenate([[0], (np.cumsum(lengths[1:].reshape(-1, unit), axis=1) - lengths[1:].reshape(-1, unit)).ravel()])
+    order = Window.partitionBy("length").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    # One small row per task.
+    before = (counts.select("chunk", "length", F.coalesce(F.sum("pieces").over(order), F.lit(0)).alias("before"))
+              .groupBy("chunk").agg(F.map_from_entries(F.collect_list(F.struct("length", "before"))).alias("before")))
+
+    def assign(sizes: pa.Array, ranks: pa.Array) -> pa.Array:
+        exact = sizes.to_numpy()
+        sequence, offset = slots.place(-(-exact // unit), shorter[exact] + ranks.to_numpy())
+        return pa.StructArray.from_arrays([pa.array(sequence), pa.array(offset)], ["sequence_id", "offset"])
 
     piece = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "input_ids"]
-    place = F.arrow_udf(assign, "struct<sequence_id:long,slot:long>")
-    placed = (pieces.join(before, ["class", "chunk"])
-              .select(*piece, place("class", F.col("before") + F.col("place")).alias("at"))
-              .select(*piece, "at.sequence_id", "at.slot"))
-    earlier = Window.partitionBy("sequence_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.select(*piece, "sequence_id",
-                         F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("offset"))
+    place = F.arrow_udf(assign, "struct<sequence_id:long,offset:long>")
+    return (pieces.join(F.broadcast(before), "chunk")
+            .select(*piece, place("length", F.element_at("before", F.col("length")) + F.col("place")).alias("at"))
+            .select(*piece, "at.sequence_id", "at.offset"))
