@@ -29,6 +29,29 @@ def _phrase_texts(phrases: DataFrame) -> DataFrame:
     return broadcast_if_small(phrases.where(F.col("text").isNotNull()).select("text").distinct())
 
 
+def _phrase_numbers(phrases: DataFrame) -> DataFrame:
+    """``text, phrase``: a number for every distinct phrase, so that no text is moved or compared."""
+    return saved(phrases.where(F.col("text").isNotNull()).select("text").distinct()
+                 .withColumn("phrase", F.monotonically_increasing_id()), "phrase-numbers")
+
+
+def _trends_by_number(phrases: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``phrase, trends``: the trends of every phrase of ``_phrase_numbers``."""
+    return broadcast_if_small(_distinct_phrases(phrases).join(numbers, "text").groupBy("phrase")
+                              .agg(F.array_sort(F.collect_set("trend_id")).alias("trends")))
+
+
+def reached_trends(phrases: DataFrame, requests: DataFrame) -> DataFrame:
+    """``user, items``: the distinct trends that each user reached through one of their request rows.
+
+    Requests are dealt to tasks by user, as numbers, before they meet the trends of their phrase.
+    """
+    numbers = _phrase_numbers(phrases)
+    searched = requests.join(broadcast_if_small(numbers), "text").select("user_id", "phrase").repartition("user_id")
+    return saved(searched.join(_trends_by_number(phrases, numbers), "phrase").groupBy(F.col("user_id").alias("user"))
+                 .agg(F.array_distinct(F.flatten(F.collect_set("trends"))).alias("items")), "reached-trends")
+
+
 def daily_trend_requests(phrases: DataFrame, requests: DataFrame) -> DataFrame:
     """Per trend and request day: pairs (repeats multiply) and distinct request ids.
 
@@ -36,9 +59,7 @@ def daily_trend_requests(phrases: DataFrame, requests: DataFrame) -> DataFrame:
     only these few counts are expanded to trends.  Requests with differing rows
     are expanded one by one, as several of their texts may lead to one trend.
     """
-    # Phrases go by number, so that no text is moved or compared.
-    numbers = saved(phrases.where(F.col("text").isNotNull()).select("text").distinct()
-                    .withColumn("phrase", F.monotonically_increasing_id()), "phrase-numbers")
+    numbers = _phrase_numbers(phrases)
     trends_of = broadcast_if_small(_phrase_counts(phrases).join(numbers, "text").select("phrase", "trend_id", "n_p"))
     rows = (requests.where(F.col("request_date").isNotNull()).join(broadcast_if_small(numbers), "text")
             .select("request_id", F.to_date("request_date").alias("day"), "phrase").repartition("request_id"))
@@ -61,20 +82,24 @@ def trend_novelty(phrases: DataFrame, requests: DataFrame) -> DataFrame:
     """Per trend and request day: requesters, those reaching the trend for the first time, and their share.
 
     A user reaches a trend on a day when one of their request rows of that
-    day has the text of one of its phrases.  Copies collapse in the partial
-    aggregate on ``(text, day, user)``; each ``(trend, user)`` then carries
-    its set of days (bounded by the calendar, not by the rows), so a very
-    active user or a very popular trend costs no more than others.
+    day has the text of one of its phrases.  Requests are dealt to tasks by user
+    before they are expanded to trends, so that only counts are moved after that.
+    The days of a user are put in order; there are no more than the calendar has.
     """
-    reach = (requests.where(F.col("text").isNotNull() & F.col("request_date").isNotNull())
-             .select("text", F.to_date("request_date").alias("day"), "user_id").distinct())
-    per_user = (reach.join(_distinct_phrases(phrases), "text")
-                .groupBy("trend_id", "user_id")
-                .agg(F.collect_set("day").alias("days"), F.min("day").alias("first_day")))
-    days = per_user.select("trend_id", F.explode("days").alias("day"), "first_day")
-    counted = days.groupBy("trend_id", "day").agg(
-        F.count(F.lit(1)).alias("requesters"),
-        F.count(F.when(F.col("day") == F.col("first_day"), True)).alias("new_requesters"))
+    numbers = _phrase_numbers(phrases)
+    days = (requests.where(F.col("request_date").isNotNull()).join(broadcast_if_small(numbers), "text")
+            .select("user_id", "phrase", F.to_date("request_date").alias("day")).repartition("user_id")
+            .join(_trends_by_number(phrases, numbers), "phrase")
+            .groupBy("user_id", "day").agg(F.array_distinct(F.flatten(F.collect_set("trends"))).alias("reached")))
+    earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.array_distinct(F.flatten(F.collect_list("reached").over(earlier)))
+    counted = (days.withColumn("new", F.array_except("reached", known))
+               .select("day", F.explode(F.concat(
+                   F.transform("new", lambda t: F.struct(t.alias("trend_id"), F.lit(1).alias("new"))),
+                   F.transform(F.array_except("reached", "new"), lambda t: F.struct(t.alias("trend_id"), F.lit(0).alias("new")))))
+                   .alias("reach"))
+               .groupBy("reach.trend_id", "day")
+               .agg(F.count(F.lit(1)).alias("requesters"), F.sum("reach.new").alias("new_requesters")))
     return counted.withColumn("novelty", F.col("new_requesters") / F.col("requesters"))
 
 
