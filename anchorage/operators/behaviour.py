@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from anchorage.operators.graph_algos import cooccurrence_counts
 from anchorage.operators.joins import broadcast_if_small
 from anchorage.operators.quality import dedupe_requests
-from anchorage.operators.trends import _distinct_phrases, daily_trend_requests, unmatched_search_texts
+from anchorage.operators.trends import (_distinct_phrases, _phrase_numbers, _trends_by_number, daily_trend_requests,
+                                         unmatched_search_texts)
 from anchorage.session import saved
 
 SESSION_GAP_SECONDS = 1800
@@ -28,34 +29,31 @@ def _micros(stamp: Column) -> Column:
 def request_sessions(phrases: DataFrame, requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each user's dated searches grouped into sessions parted by ``gap_seconds`` without a search.
 
-    All searches of a user within one slot of that length belong together, so a
-    partial aggregate turns them into one fragment.  Only fragments are put in
-    order, and a user has no more of them than the calendar has slots: a very
-    active user costs no task more than any other.
+    All searches of a user within one slot of that length belong together and
+    become one fragment.  Only fragments are put in order, and a user has no more
+    of them than the calendar has slots.  Searches are dealt to tasks by user, with
+    a number for their phrase; after that nothing is moved again.
     """
     gap = gap_seconds * 1_000_000
-    dated = (requests.where(F.col("request_date").isNotNull())
-             .select("user_id", "request_id", "text", "request_date", _micros(F.col("request_date")).alias("at"))
-             .withColumn("slot", F.floor(F.col("at") / F.lit(gap))))
+    numbers = _phrase_numbers(phrases)
+    dated = (requests.where(F.col("request_date").isNotNull()).join(broadcast_if_small(numbers), "text", "left")
+             .select("user_id", "request_id", "phrase", "request_date").repartition("user_id")
+             .join(_trends_by_number(phrases, numbers), "phrase", "left")
+             .withColumn("at", _micros(F.col("request_date"))).withColumn("slot", F.floor(F.col("at") / F.lit(gap))))
     fragments = dated.groupBy("user_id", "slot").agg(
         F.min("at").alias("first"), F.max("at").alias("last"), F.min("request_date").alias("start"),
-        F.max("request_date").alias("end"))
+        F.max("request_date").alias("end"), F.collect_set("request_id").alias("ids"),
+        F.array_distinct(F.flatten(F.collect_set("trends"))).alias("trends"))
     in_order = Window.partitionBy("user_id").orderBy("slot")
     opens = F.col("first") - F.lag("last").over(in_order) >= gap
-    sessions = (fragments.withColumn("opens", F.coalesce(opens, F.lit(True)).cast("int"))
-                .withColumn("session", F.sum("opens").over(in_order)))
-    spans = sessions.groupBy("user_id", "session").agg(
-        F.min("start").alias("session_start"), F.max("end").alias("session_end"),
-        F.floor((F.max("last") - F.min("first")) / 1_000_000).alias("length_seconds"))
-
-    trends = broadcast_if_small(_distinct_phrases(phrases).groupBy("text").agg(F.collect_set("trend_id").alias("trends")))
-    touched = (dated.select("user_id", "slot", "request_id", "text").distinct()
-               .join(sessions.select("user_id", "slot", "session"), ["user_id", "slot"])
-               .join(trends, "text", "left")
-               .groupBy("user_id", "session")
-               .agg(F.count_distinct("request_id").alias("requests"),
-                    F.array_sort(F.array_distinct(F.flatten(F.collect_set("trends")))).alias("trend_ids")))
-    return spans.join(touched, ["user_id", "session"]).drop("session")
+    return (fragments.withColumn("opens", F.coalesce(opens, F.lit(True)).cast("int"))
+            .withColumn("session", F.sum("opens").over(in_order))
+            .groupBy("user_id", "session").agg(
+                F.min("start").alias("session_start"), F.max("end").alias("session_end"),
+                F.floor((F.max("last") - F.min("first")) / 1_000_000).alias("length_seconds"),
+                F.size(F.array_distinct(F.flatten(F.collect_list("ids")))).cast("long").alias("requests"),
+                F.array_sort(F.array_distinct(F.flatten(F.collect_list("trends")))).alias("trend_ids"))
+            .drop("session"))
 
 
 def next_searches(requests: DataFrame, k: int = 5, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:

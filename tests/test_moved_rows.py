@@ -16,7 +16,7 @@ def shuffle_keys(df) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", keys)) for keys in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)]
 
 
-@pytest.mark.parametrize("name", ["trend_novelty"])
+@pytest.mark.parametrize("name", ["trend_novelty", "request_sessions"])
 def test_searches_of_a_user_are_dealt_by_user_only(spark, name):
     keys = [k for k in shuffle_keys(REPORTS[name](spark, data_dir("sf0.001"))) if "user_id" in k]
     assert keys and all(k == {"user_id"} for k in keys)
