@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from anchorage.operators.facts import Tables, _phrase_counts, user_region_weights
 from anchorage.operators.joins import broadcast_if_small
+from anchorage.operators.trends import _phrase_numbers
 
 
 def _smallest_name(names: DataFrame, key: str) -> DataFrame:
@@ -39,16 +40,20 @@ def mart_counts_by_snapshot(requests: DataFrame, t: Tables, phrases: DataFrame,
     A (trend, region) appears from the first day it has a fact row.
     """
     day = F.col("snapshot_date")
-    texts = (requests.where(F.col("text").isNotNull())
-             .groupBy("request_id", "text", day.alias("day_t")).agg(F.count(F.lit(1)).alias("n_t")))
-    users = requests.groupBy("request_id", "user_id", day.alias("day_u")).agg(F.count(F.lit(1)).alias("n_u"))
-    deltas = (texts.join(users, "request_id")
-              .groupBy("text", "user_id", F.greatest("day_t", "day_u").alias("day"))
-              .agg(F.sum(F.col("n_t") * F.col("n_u")).alias("n")))
+    numbers = _phrase_numbers(phrases)
+    # Rows are dealt by request first, so that counting and joining them moves none again.
+    texts = (requests.join(broadcast_if_small(numbers), "text").select("request_id", "phrase", day.alias("day_t"))
+             .repartition("request_id").groupBy("request_id", "phrase", "day_t").agg(F.count(F.lit(1)).alias("n_t")))
+    users = (requests.select("request_id", "user_id", day.alias("day_u")).repartition("request_id")
+             .groupBy("request_id", "user_id", "day_u").agg(F.count(F.lit(1)).alias("n_u")))
+    deltas = texts.join(users, "request_id").select(
+        "phrase", "user_id", F.greatest("day_t", "day_u").alias("day"), (F.col("n_t") * F.col("n_u")).alias("n"))
     uw = user_region_weights(t, as_of).select("user_id", "region_id", "rows")
-    per_day = (deltas.join(uw, "user_id").join(_phrase_counts(phrases), "text")
-               .groupBy("trend_id", "region_id", "day")
-               .agg(F.sum(F.col("n") * F.col("rows") * F.col("n_p")).alias("rows")))
+    trends_of = broadcast_if_small(_phrase_counts(phrases).join(numbers, "text").select("phrase", "trend_id", "n_p"))
+    per_day = (deltas.join(uw, "user_id").groupBy("phrase", "region_id", "day")
+               .agg(F.sum(F.col("n") * F.col("rows")).alias("rows"))
+               .join(trends_of, "phrase").groupBy("trend_id", "region_id", "day")
+               .agg(F.sum(F.col("rows") * F.col("n_p")).alias("rows")))
     tn = broadcast_if_small(_smallest_name(t["Trend_Name"], "trend_id"))
     rn = broadcast_if_small(_smallest_name(t["Region_Name"], "region_id"))
     named = (per_day.join(tn.select("trend_id", F.col("n").alias("n_tn")), "trend_id")

@@ -20,3 +20,8 @@ def shuffle_keys(df) -> list[set[str]]:
 def test_searches_of_a_user_are_dealt_by_user_only(spark, name):
     keys = [k for k in shuffle_keys(REPORTS[name](spark, data_dir("sf0.001"))) if "user_id" in k]
     assert keys and all(k == {"user_id"} for k in keys)
+
+
+def test_history_of_the_mart_moves_no_texts_of_requests(spark):
+    keys = shuffle_keys(REPORTS["trend_mart_by_snapshot"](spark, data_dir("sf0.001")))
+    assert {"request_id"} in keys and not any("text" in k and k & {"request_id", "user_id"} for k in keys)
