@@ -17,24 +17,29 @@ from pyspark.sql import functions as F
 
 from anchorage.functions.scalars import GENDER_CODES
 from anchorage.operators.joins import broadcast_if_small
+from anchorage.session import saved
 
 
-def word_counts(requests: DataFrame) -> DataFrame:
-    """``(user_id, word, n)``: lower-cased words of each user's search texts, counted."""
+def word_counts(requests: DataFrame, key: str = "user_id") -> DataFrame:
+    """``(key, word, n)``: lower-cased words of the search texts of each ``key``, counted.
+
+    Texts are counted before they are split, so a text searched often is split once.
+    """
     words = F.explode(F.split(F.lower(F.col("text")), r"[\s\p{Punct}]+"))
-    return (requests.where(F.col("text").isNotNull()).select("user_id", words.alias("word"))
-            .where(F.length("word") > 0)
-            .groupBy("user_id", "word").agg(F.count(F.lit(1)).alias("n")))
+    return (requests.where(F.col("text").isNotNull()).groupBy(key, "text").agg(F.count(F.lit(1)).alias("n"))
+            .select(key, words.alias("word"), "n").where(F.length("word") > 0)
+            .groupBy(key, "word").agg(F.sum("n").alias("n")))
 
 
 def train_word_model(words: DataFrame, labels: DataFrame, smoothing: float = 1.0) -> tuple[DataFrame, DataFrame]:
     """Naive-Bayes tables from users with a known ``label``.
 
+    ``words`` are counted per user, or per label already.
     Returns ``(log_likelihoods(label, word, log_p), priors(label, log_prior, log_unseen))``
     with Laplace smoothing; ``log_unseen`` scores a word never seen with the label.
     """
-    labelled = words.join(labels.select("user_id", "label"), "user_id")
-    per_word = labelled.groupBy("label", "word").agg(F.sum("n").alias("n"))
+    labelled = words if "label" in words.columns else words.join(labels.select("user_id", "label"), "user_id")
+    per_word = saved(labelled.groupBy("label", "word").agg(F.sum("n").alias("n")), "label-words")
     vocab = per_word.select("word").distinct().count()
     per_label = per_word.groupBy("label").agg(F.sum("n").alias("total"))
     users = labels.groupBy("label").agg(F.count(F.lit(1)).alias("users"))

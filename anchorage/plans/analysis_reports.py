@@ -13,6 +13,7 @@ from anchorage.operators.anchor import project_rename as rename_columns, stamp_l
 from anchorage.operators.joins import broadcast_if_small
 from anchorage.operators.ordering import with_row_number
 from anchorage.plans.reports import AS_OF, model, phrases
+from anchorage.session import saved
 from anchorage.sources.tables import load_search_tables
 
 LAST_SNAPSHOT = dt.date(2024, 12, 15)
@@ -232,11 +233,13 @@ def discover_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_user_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted gender for users whose gender is missing or off-dictionary, from their search words."""
     t = _t(spark, data_dir)
-    words = learning.word_counts(t.requests)
-    labels = learning.dictionary_labels(t.users)
-    likelihoods, priors = learning.train_word_model(words, labels)
-    unknown = t.users.select("user_id").distinct().join(labels, "user_id", "left_anti")
-    predicted = learning.apply_word_model(words.join(unknown, "user_id", "left_semi"), likelihoods, priors)
+    labels = saved(learning.dictionary_labels(t.users), "labels")
+    # Only counts per label are learned from, and only the searches of users without one are judged.
+    learned = learning.word_counts(t.requests.select("user_id", "text").join(labels, "user_id"), "label")
+    likelihoods, priors = learning.train_word_model(learned, labels)
+    unknown = saved(t.users.select("user_id").distinct().join(labels, "user_id", "left_anti"), "users-without-label")
+    words = learning.word_counts(t.requests.join(broadcast_if_small(unknown), "user_id", "left_semi"))
+    predicted = learning.apply_word_model(words, likelihoods, priors)
     return unknown.join(predicted, "user_id", "left").select(
         "user_id", F.col("label").alias("predicted_gender"), "probability")
 

@@ -7,6 +7,7 @@ import re
 import pytest
 from data_folders import data_dir
 
+from anchorage.operators import learning
 from anchorage.plans.catalog import REPORTS
 
 
@@ -25,3 +26,9 @@ def test_searches_of_a_user_are_dealt_by_user_only(spark, name):
 def test_history_of_the_mart_moves_no_texts_of_requests(spark):
     keys = shuffle_keys(REPORTS["trend_mart_by_snapshot"](spark, data_dir("sf0.001")))
     assert {"request_id"} in keys and not any("text" in k and k & {"request_id", "user_id"} for k in keys)
+
+
+def test_words_are_counted_per_label(spark):
+    searches = spark.createDataFrame([("a", "Red hat"), ("a", "Red hat"), ("a", "hat, hat"), ("b", "red"), ("b", None)],
+                                     "label string, text string")
+    assert sorted(map(tuple, learning.word_counts(searches, "label").collect())) == [("a", "hat", 4), ("a", "red", 2), ("b", "red", 1)]
