@@ -136,20 +136,24 @@ def regional_interest(phrases: DataFrame, requests: DataFrame, user_regions: Dat
 def recommend_trends(reached: DataFrame, k: int = 5, max_trends: int = 4000) -> DataFrame:
     """Up to ``k`` trends per user that they have not reached, by cosine similarity to those they have.
 
-    ``reached`` has distinct ``user, item`` rows.  Up to ``max_trends`` trends the
+    ``reached`` has distinct ``user, item`` rows, or one row per ``user`` with its
+    distinct ``items``.  Up to ``max_trends`` trends the
     similarity matrix goes to every task, which scores its users one batch at a
     time and keeps ``k`` of each; with more trends, users and similarities are joined.
     """
-    users = saved(reached.groupBy("item").agg(F.count(F.lit(1)).alias("users")), "trend-users")
+    if "items" not in reached.columns:
+        reached = saved(reached.groupBy("user").agg(F.collect_set(F.col("item").cast("long")).alias("items")), "reached-items")
+    pairs = reached.select("user", F.explode("items").alias("item"))
+    users = saved(pairs.groupBy("item").agg(F.count(F.lit(1)).alias("users")), "trend-users")
     shared = cooccurrence_counts(reached)
     similar = saved(shared.join(users.toDF("item_a", "users_a"), "item_a").join(users.toDF("item_b", "users_b"), "item_b")
                     .select("item_a", "item_b", (F.col("shared") / F.sqrt(F.col("users_a") * F.col("users_b")))
                             .alias("similarity")), "similarities")
     result = "user_id long, rank int, trend_id long, score double"
     if users.count() > max_trends:
-        scores = (reached.join(similar, F.col("item") == F.col("item_a")).groupBy("user", "item_b")
+        scores = (pairs.join(similar, F.col("item") == F.col("item_a")).groupBy("user", "item_b")
                   .agg(F.sum("similarity").alias("score"))
-                  .join(reached.select("user", F.col("item").alias("item_b")), ["user", "item_b"], "left_anti"))
+                  .join(pairs.select("user", F.col("item").alias("item_b")), ["user", "item_b"], "left_anti"))
         best = Window.partitionBy("user").orderBy(F.round("score", 6).desc(), "item_b")
         return (scores.where(F.round("score", 6) > 0).withColumn("rank", F.row_number().over(best))
                 .where(F.col("rank") <= k)
@@ -183,8 +187,7 @@ def recommend_trends(reached: DataFrame, k: int = 5, max_trends: int = 4000) ->
                     [part.column(0).take(pa.array(who[good])), pa.array(rank[good]), pa.array(items[top[good]]),
                      pa.array(scores[who, top][good])], ["user_id", "rank", "trend_id", "score"])
 
-    return (reached.groupBy(F.col("user").cast("long").alias("user"))
-            .agg(F.collect_set(F.col("item").cast("long")).alias("items")).mapInArrow(best_of, result))
+    return reached.select(F.col("user").cast("long").alias("user"), "items").mapInArrow(best_of, result)
 
 
 def _comparable(texts: pa.Array) -> pa.Array:

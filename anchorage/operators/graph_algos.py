@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,9 +95,13 @@ def bipartite_pagerank(edges: DataFrame, iterations: int = 20, damping: float =
 
 
 def cooccurrence_counts(pairs: DataFrame, block_items: int = 2048, block_users: int = 4096) -> DataFrame:
-    """``(item_a, item_b, shared)``: distinct users holding both items, for every ordered pair a != b."""
-    pairs = (pairs.select(F.col("user").cast("bigint").alias("user"), F.col("item").cast("bigint").alias("item"))
-             .distinct())
+    """``(item_a, item_b, shared)``: distinct users holding both items, for every ordered pair a != b.
+
+    ``pairs`` has ``user`` and ``item``, or one row per ``user`` with its distinct ``items``.
+    """
+    if "items" not in pairs.columns:
+        pairs = (pairs.select(F.col("user").cast("bigint").alias("user"), F.col("item").cast("bigint").alias("item"))
+                 .distinct())
     return (_item_products(pairs, block_items, block_users).where("item_a != item_b")
             .select("item_a", "item_b", F.col("product").cast("bigint").alias("shared")))
 
@@ -105,9 +110,11 @@ def _item_products(pairs: DataFrame, block_items: int = 2048, block_users: int =
     """``(item_a, item_b, product)``: the products of two items' weights, summed over the users holding both.
 
     ``pairs`` holds every ``user`` and ``item`` once, with a ``weight`` or each
-    with the weight 1.  Only items with a common user are paired, each also with itself.
+    with the weight 1, or lists every user's ``items``.  Only items with a common
+    user are paired, each also with itself.
 
-    A tiled product of the user x item matrix with itself.  Items
+    Up to ``block_items`` items are multiplied where the users' lists lie (see
+    ``_list_products``); more of them take a tiled product of the user x item matrix with itself.  Items
     are hashed into ``ceil(items / block_items)`` blocks; each ``(user,
     item)`` row is copied to the block pairs ``(i, j)``, ``i <= j``, that need
     its block, and the rows of one block pair are spread over tasks by user.
@@ -119,8 +126,16 @@ def _item_products(pairs: DataFrame, block_items: int = 2048, block_users: int =
     matrix product.
     """
     weight = [c for c in pairs.columns if c == "weight"]
-    n_items = pairs.select("item").distinct().count()
-    blocks = max(1, -(-n_items // block_items))
+    listed = "items" in pairs.columns
+    items = pairs.select(F.explode("items").alias("item") if listed else "item").distinct()
+    n_items = items.count()
+    if n_items <= block_items:
+        lists = pairs if listed else pairs.groupBy("user").agg(*[F.collect_list(c).alias(f"{c}s") for c in ("item", *weight)])
+        known = np.array(sorted(r["item"] for r in items.collect()), np.int64)
+        return _list_products(lists.select("items", *[f"{c}s" for c in weight]), known, block_users)
+    if listed:
+        pairs = pairs.select("user", F.explode("items").alias("item"))
+    blocks = -(-n_items // block_items)
     own = pairs.withColumn("own", F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int"))
     # A row of block b is the left factor of pairs (b, j), j >= b, and the
     # right factor of pairs (i, b), i < b.
@@ -177,6 +192,32 @@ def _item_products(pairs: DataFrame, block_items: int = 2048, block_users: int =
     return partial.groupBy("item_a", "item_b").agg(F.sum("product").alias("product"))
 
 
+def _list_products(lists: DataFrame, known: np.ndarray, block_users: int) -> DataFrame:
+    """``_item_products`` of the few ``known`` items, from one list of items, and maybe of weights, per user.
+
+    A task holds one item x item matrix and the lists of ``block_users`` users at
+    a time, however many it reads, and only sums are shuffled.
+    """
+    weighted = len(lists.columns) > 1
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(known), len(known)))
+        for batch in batches:
+            for start in range(0, batch.num_rows, block_users):
+                part = batch.slice(start, block_users)
+                held = np.zeros((len(part), len(known)), np.float64 if weighted else np.float32)
+                user = np.repeat(np.arange(len(part)), part.column(0).value_lengths().to_numpy())
+                at = np.searchsorted(known, part.column(0).flatten().to_numpy())
+                held[user, at] = part.column(1).flatten().to_numpy() if weighted else 1
+                total += held.T @ held
+        a, b = np.nonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(known[a]), pa.array(known[b]), pa.array(total[a, b])],
+                                         ["item_a", "item_b", "product"])
+
+    partial = lists.mapInArrow(products, "item_a long, item_b long, product double")
+    return partial.groupBy("item_a", "item_b").agg(F.sum("product").alias("product"))
+
+
 def top_related(cooccurrence: DataFrame, k: int = 5) -> DataFrame:
     """Per item, the ``k`` items sharing the most users (ties by smaller id), ranked 1..k."""
     w = Window.partitionBy("item_a").orderBy(F.col("shared").desc(), F.col("item_b").asc())

@@ -212,7 +212,8 @@ def publish_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five trends per user that users with the same trends search and they have not."""
-    return behaviour.recommend_trends(_reach_pairs(spark, data_dir))
+    t = _t(spark, data_dir)
+    return behaviour.recommend_trends(trends.reached_trends(t.phrases, t.requests))
 
 
 def suggest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:

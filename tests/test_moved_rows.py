@@ -8,6 +8,7 @@ import pytest
 from data_folders import data_dir
 
 from anchorage.operators import learning
+from anchorage.operators.graph_algos import cooccurrence_counts
 from anchorage.plans.catalog import REPORTS
 
 
@@ -32,3 +33,11 @@ def test_words_are_counted_per_label(spark):
     searches = spark.createDataFrame([("a", "Red hat"), ("a", "Red hat"), ("a", "hat, hat"), ("b", "red"), ("b", None)],
                                      "label string, text string")
     assert sorted(map(tuple, learning.word_counts(searches, "label").collect())) == [("a", "hat", 4), ("a", "red", 2), ("b", "red", 1)]
+
+
+def test_lists_of_items_are_paired_where_they_lie(spark):
+    lists = spark.createDataFrame([(1, [5, 7, 9]), (2, [7, 5]), (3, [9]), (4, [])], "user long, items array<long>")
+    found = cooccurrence_counts(lists)
+    assert sorted(map(tuple, found.collect())) == [(5, 7, 2), (5, 9, 1), (7, 5, 2), (7, 9, 1), (9, 5, 1), (9, 7, 1)]
+    assert all(k == {"item_a", "item_b"} for k in shuffle_keys(found))
+    assert sorted(map(tuple, cooccurrence_counts(lists, block_items=2).collect())) == sorted(map(tuple, found.collect()))
