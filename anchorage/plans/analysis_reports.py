@@ -136,18 +136,10 @@ def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.age_quantiles(hist, {"median_age": 0.5, "p90_age": 0.9})
 
 
-def _reach_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(user, item)``: a user reaches a trend through one of their request rows."""
-    t = _t(spark, data_dir)
-    text_users = t.requests.where(F.col("text").isNotNull()).select("text", "user_id").distinct()
-    p = t.phrases.where(F.col("text").isNotNull()).select("trend_id", "text").distinct()
-    return text_users.join(broadcast_if_small(p), "text").select(F.col("user_id").alias("user"),
-                                                          F.col("trend_id").alias("item")).distinct()
-
-
 def related_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each trend, the five trends sharing the most users."""
-    co = graph_algos.cooccurrence_counts(_reach_pairs(spark, data_dir))
+    t = _t(spark, data_dir)
+    co = graph_algos.cooccurrence_counts(trends.reached_trends(t.phrases, t.requests))
     top = graph_algos.top_related(co, 5)
     return top.select(F.col("item_a").alias("trend_id"), F.col("rank").cast("int").alias("rank"),
                       F.col("item_b").alias("related_trend_id"), F.col("shared").alias("shared_users"))
