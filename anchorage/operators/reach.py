@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from anchorage.operators.joins import broadcast_if_small
-from anchorage.operators.trends import _distinct_phrases
+from anchorage.operators.trends import _distinct_phrases, _phrase_numbers
 from anchorage.session import saved
 
 # Registers of a daily summary as a power of two: 8 KB each, about 1.2% standard error.
@@ -82,7 +82,11 @@ def publishable_mart(phrases: DataFrame, requests: DataFrame, user_regions: Data
     """
     lives = (user_regions.where(F.col("region_id").isNotNull())
              .groupBy("user_id").agg(F.array_sort(F.collect_set("region_id")).alias("regions")))
-    searches = saved(_matched(phrases, requests.select("request_id", "user_id", "text")).distinct()
+    # Phrases go by number until the last step.
+    numbers = _phrase_numbers(phrases)
+    phrases = phrases.join(broadcast_if_small(numbers), "text").select("trend_id", F.col("phrase").alias("text"))
+    searches = saved(requests.join(broadcast_if_small(numbers), "text")
+                     .select("request_id", "user_id", F.col("phrase").alias("text")).repartition("user_id").distinct()
                      .join(lives, "user_id"), "located-searches")
     users = saved(region_sets(phrases, searches, "user_id"), "users-by-regions")
 
@@ -108,13 +112,13 @@ def publishable_mart(phrases: DataFrame, requests: DataFrame, user_regions: Data
         return (searches.groupBy("text", who).agg(_all_regions().alias("regions"))
                 .groupBy("text", "regions").agg(F.count(F.lit(1)).alias("n")))
 
-    best = Window.partitionBy("trend_id", "region_id").orderBy(F.col("requests").desc(), "text")
+    best = Window.partitionBy("trend_id", "region_id").orderBy(F.col("requests").desc(), "name")
     texts = (_side_by_side(per_text("user_id"), per_text("request_id")).join(_distinct_phrases(phrases), "text")
              .join(pools, "trend_id").select("trend_id", groups.alias("region_id"), "text", "users", "requests")
              .groupBy("trend_id", "region_id", "text").agg(F.sum("users").alias("users"), F.sum("requests").alias("requests"))
-             .where(size >= least_users).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+             .where(size >= least_users).join(broadcast_if_small(numbers.toDF("name", "text")), "text").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
              .groupBy(F.col("trend_id").alias("t"), F.col("region_id").alias("r"))
-             .agg(F.array_sort(F.collect_list(F.struct("rank", "text"))).alias("ranked")))
+             .agg(F.array_sort(F.collect_list(F.struct("rank", F.col("name").alias("text")))).alias("ranked")))
     return (totals.join(texts, (F.col("trend_id") == F.col("t")) & F.col("region_id").eqNullSafe(F.col("r")), "left")
             .select("trend_id", "region_id", "users", "requests",
                     F.coalesce(F.col("ranked.text"), F.array().cast("array<string>")).alias("top_texts")))
