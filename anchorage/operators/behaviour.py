@@ -163,10 +163,12 @@ def recommend_trends(reached: DataFrame, k: int = 5, max_trends: int = 4000) ->
     matrix = np.zeros((len(items), len(items)))
     rows = similar.toPandas()
     matrix[np.searchsorted(items, rows["item_a"]), np.searchsorted(items, rows["item_b"])] = rows["similarity"]
-    known = reached.sparkSession.sparkContext.broadcast((items, matrix))
+    # Sums of the rounded part are exact, so that scores do not depend on the order of adding up.
+    coarse = np.round(matrix * 2.0 ** 30) / 2.0 ** 30
+    known = reached.sparkSession.sparkContext.broadcast((items, coarse, matrix - coarse))
 
     def best_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, matrix = known.value
+        items, coarse, rest = known.value
         for batch in batches:
             for start in range(0, batch.num_rows, 2000):
                 part = batch.slice(start, 2000)
@@ -175,7 +177,7 @@ def recommend_trends(reached: DataFrame, k: int = 5, max_trends: int = 4000) ->
                 at = np.searchsorted(items, lists.flatten().to_numpy())
                 held = np.zeros((len(part), len(items)))
                 held[user, at] = 1
-                scores = held @ matrix
+                scores = held @ coarse + held @ rest
                 order = np.round(scores, 6)
                 order[user, at] = 0
                 # Equal scores keep the order of the trends' ids.
